@@ -1,0 +1,71 @@
+"""Result tables written by streaming jobs.
+
+Two layouts, both exactly-once under replay:
+
+* **versioned** (:class:`VersionedTable`): each micro-batch writes the complete current result as
+  a new version folder ``v=<batch id>`` and then records the id in ``_versions``. Readers take the
+  highest recorded version, so they never see a half-written result.
+* **batch log** (:class:`BatchLog`): each micro-batch appends its rows under ``batch=<batch id>``,
+  overwriting a previous attempt of the same batch. Readers see the union of all batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+
+
+def _version_folder(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/v={version:012d}"
+
+
+class VersionedTable:
+    """A table whose current content is replaced wholesale by each micro-batch."""
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(_version_folder(self.path, batch_id))
+        spark = df.sparkSession
+        marker = spark.createDataFrame([(int(batch_id),)], _VERSION_SCHEMA)
+        marker.write.mode("append").parquet(f"{self.path}/_versions")
+
+    def latest_version(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.schema(_VERSION_SCHEMA).parquet(f"{self.path}/_versions").agg(
+                F.max("version")).first()
+        except Exception as exc:  # no batch has committed yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        return None if row is None or row[0] is None else int(row[0])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        version = self.latest_version(spark)
+        if version is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(_version_folder(self.path, version))
+
+
+class BatchLog:
+    """An append-only table written one micro-batch at a time."""
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        try:
+            return spark.read.schema(self.schema).parquet(f"{self.path}/batch=*")
+        except Exception as exc:  # nothing written yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return spark.createDataFrame([], self.schema)
+            raise

@@ -16,6 +16,7 @@ from tallyloom.functions.values import utc_date_of
 from tallyloom.operators.graph import connected_components
 from tallyloom.operators.validate import rejected_rows, valid_rows
 from tallyloom.plans.records import parse_calls
+from tallyloom.plans.words import DISTINCT_LG_ENTRIES
 
 CALL_COLUMNS = ["file", "line_no", "caller", "callee", "start_ts", "end_ts", "flag", "minutes",
                 "loaded_at"]
@@ -113,11 +114,16 @@ def long_distance_calls(lines: DataFrame, flag: str = LONG_DISTANCE) -> DataFram
     return kept.select("file", "line_no", "line", field("_f", 0).alias("caller"))
 
 
-def approx_distinct_callers_daily(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``day, distinct_callers``: HyperLogLog estimate of distinct callers per UTC start day."""
+def approx_distinct_callers_daily(lines: DataFrame,
+                                  lg_entries: int = DISTINCT_LG_ENTRIES) -> DataFrame:
+    """``day, distinct_callers``: theta-sketch estimate of distinct callers per UTC start day.
+
+    Exact up to ``2 ** lg_entries`` callers a day, about 0.8 % relative error beyond.
+    """
     calls = ingest_calls(lines).withColumn("day", utc_date_of("start_ts"))
+    sketch = F.theta_sketch_agg("caller", lg_entries)
     return calls.groupBy("day").agg(
-        F.approx_count_distinct("caller", rsd).cast("double").alias("distinct_callers"))
+        F.theta_sketch_estimate(sketch).cast("double").alias("distinct_callers"))
 
 
 def call_links(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Column expressions shared by every job. All are built from Spark built-in functions."""
 
-from tallyloom.functions.fields import field, n_fields, split_fields
+from tallyloom.functions.fields import field, n_fields, split_fields, with_fields
 from tallyloom.functions.render import render_delimited
 from tallyloom.functions.tokens import TOKEN_PATTERN, tokens
 from tallyloom.functions.values import (
@@ -29,4 +29,5 @@ __all__ = [
     "tokens",
     "utc_date_of",
     "utc_hour_of",
+    "with_fields",
 ]

@@ -7,7 +7,7 @@ only of commas has none. A value holding a comma therefore shifts every later fi
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions._cols import as_col
@@ -23,6 +23,18 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
         F.split(trimmed, quoted, -1))
 
 
+def with_fields(df: DataFrame, line: str = "line", name: str = "_f",
+                sep: str = ",") -> DataFrame:
+    """``df`` plus the fields of its ``line`` column as the array column ``name``.
+
+    The array comes out of a one-row generator, so later filters and projections read it
+    instead of each re-splitting the line: Catalyst would otherwise push a validity filter
+    below the projection and inline the split into every predicate that uses a field.
+    """
+    one = F.array(F.struct(split_fields(line, sep).alias(name)))
+    return df.select("*", F.inline(one))
+
+
 def field(fields: Column | str, position: int) -> Column:
     """Field ``position`` (from 0), or null when the line has fewer fields."""
     return F.get(as_col(fields), position)

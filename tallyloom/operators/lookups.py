@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.fields import field, n_fields, split_fields
+from tallyloom.functions.fields import field, n_fields, with_fields
 from tallyloom.operators.aggregates import latest_by_key
 
 # Default most rows a side table may have to be broadcast to every task.
@@ -42,8 +42,7 @@ class LookupSpec:
 
 def lookup_fields(lines: DataFrame, spec: LookupSpec) -> DataFrame:
     """``file, line_no, line, n_fields, key, <value>`` for every line of a lookup table."""
-    f = split_fields("line")
-    return (lines.select("file", "line_no", "line", f.alias("_f"))
+    return (with_fields(lines.select("file", "line_no", "line"))
             .select("file", "line_no", "line",
                     n_fields("_f").alias("n_fields"),
                     field("_f", spec.key_pos).alias("key"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.fields import field, n_fields, split_fields
+from tallyloom.functions.fields import field, n_fields, with_fields
 from tallyloom.functions.values import utc_date_of
 from tallyloom.operators.graph import connected_components
 from tallyloom.operators.validate import rejected_rows, valid_rows
@@ -108,8 +108,7 @@ def long_distance_calls(lines: DataFrame, flag: str = LONG_DISTANCE) -> DataFram
 
     Times are not checked here.
     """
-    f = split_fields("line")
-    parsed = lines.select("file", "line_no", "line", f.alias("_f"))
+    parsed = with_fields(lines.select("file", "line_no", "line"))
     kept = parsed.where((n_fields("_f") >= 5) & (field("_f", 4) == F.lit(flag)))
     return kept.select("file", "line_no", "line", field("_f", 0).alias("caller"))
 
@@ -128,9 +127,8 @@ def approx_distinct_callers_daily(lines: DataFrame,
 
 def call_links(lines: DataFrame) -> DataFrame:
     """``src, dst`` for every line with non-empty fields 0 and 1, whatever its times or flag."""
-    f = split_fields("line")
-    parsed = lines.select(f.alias("_f")).select(field("_f", 0).alias("src"),
-                                                field("_f", 1).alias("dst"))
+    parsed = with_fields(lines.select("line")).select(field("_f", 0).alias("src"),
+                                                      field("_f", 1).alias("dst"))
     return parsed.where((F.length("src") > 0) & (F.length("dst") > 0))
 
 

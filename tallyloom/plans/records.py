@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.fields import field, n_fields, split_fields
+from tallyloom.functions.fields import field, n_fields, with_fields
 from tallyloom.functions.values import (
     java_float,
     price_decimal,
@@ -32,7 +32,7 @@ PROVENANCE = ["file", "line_no", "line", "loaded_at"]
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    return lines.select(*PROVENANCE, split_fields("line").alias("_f"))
+    return with_fields(lines.select(*PROVENANCE))
 
 
 def _f(position: int):

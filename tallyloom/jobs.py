@@ -46,7 +46,7 @@ class ReportJob:
     order_by: list[str] | None = None
     rejects: Callable[[DataFrame], DataFrame] | None = None
     lookups: list[str] = field(default_factory=list)
-    # Columns printed as 32-bit floats, as the original reports printed them.
+    # Columns printed as 32-bit floats, as the legacy reports printed them.
     as_float: tuple[str, ...] = ()
 
     def printed(self) -> list:
@@ -73,7 +73,7 @@ JOBS: dict[str, ReportJob] = {
     "stock_avg_volume": ReportJob(
         stocks.stock_avg_volume, ["symbol", "avg_volume"], order_by=["symbol"],
         rejects=lambda lines: rejected_rows(parse_quotes(lines))),
-    # The percentage prints as a 32-bit float, as the original report did: 33.333332.
+    # The percentage prints as a 32-bit float, as the legacy report did: 33.333332.
     "speeding_percent": ReportJob(
         speed.speeding_percent, ["vehicle_id", "pct_over"], order_by=["vehicle_id"],
         rejects=lambda lines: rejected_rows(parse_speed_readings(lines)), as_float=("pct_over",)),

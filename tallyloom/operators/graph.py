@@ -43,6 +43,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(rewired.unionByName(centres))
 
 
+def _settle(edges: DataFrame, checkpoint: bool) -> DataFrame:
+    """Materialise one round's edges: an eager reliable checkpoint computes them once, writes
+    them to the shared folder and cuts the lineage; without checkpointing they are cached."""
+    return edges.checkpoint() if checkpoint else edges.cache()
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets are equal, in one job."""
+    left = a.withColumn("_in_a", F.lit(True))
+    right = b.withColumn("_in_b", F.lit(True))
+    diff = left.join(right, ["u", "v"], "full_outer").where(
+        F.col("_in_a").isNull() | F.col("_in_b").isNull())
+    return diff.isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str, dst: str, checkpoint: bool = True,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``node, component, component_size`` for every node named by ``edges``.
@@ -56,17 +71,12 @@ def connected_components(edges: DataFrame, src: str, dst: str, checkpoint: bool
     pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
     nodes = pairs.select(F.col("u").alias("node")).unionByName(
         pairs.select(F.col("v").alias("node"))).distinct()
-    current = _normalise(pairs)
-    current = current.checkpoint() if checkpoint else current.cache()
-    n_current = current.count()
+    current = _settle(_normalise(pairs), checkpoint)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current))
-        nxt = nxt.checkpoint() if checkpoint else nxt.cache()
-        n_next = nxt.count()
-        unchanged = n_next == n_current and nxt.join(current, ["u", "v"], "left_anti").isEmpty()
-        if not checkpoint:
-            current.unpersist()
-        current, n_current = nxt, n_next
+        nxt = _settle(_small_star(_large_star(current)), checkpoint)
+        unchanged = _same_edges(nxt, current)
+        current.unpersist()
+        current = nxt
         if unchanged:
             break
     else:

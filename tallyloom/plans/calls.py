@@ -60,12 +60,12 @@ def heavy_callers(lines: DataFrame, flag: str = LONG_DISTANCE,
 
 def heavy_callers_legacy(lines: DataFrame, flag: str = LONG_DISTANCE,
                          min_minutes: int = HEAVY_MINUTES) -> DataFrame:
-    """``caller, total_minutes`` as the original job produced them.
+    """``caller, total_minutes`` as the legacy heavy-caller report computed them.
 
-    The original applied the threshold inside its combiner too, once per input split, so a
-    caller's partial sum under the threshold in one split was lost. Here a split is a delivered
-    file: per-file partial sums below ``min_minutes`` are dropped before the final sum, which is
-    thresholded again.
+    The legacy report applied the threshold inside its combine step too, once per input split,
+    so a caller's partial sum under the threshold in one split was lost. Here a split is a
+    delivered file: per-file partial sums below ``min_minutes`` are dropped before the final
+    sum, which is thresholded again.
     """
     partial = long_distance(ingest_calls(lines), flag).groupBy("file", "caller").agg(
         F.sum("minutes").alias("partial_minutes"))

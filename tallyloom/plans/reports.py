@@ -15,7 +15,7 @@ LOOKUP_REPORT_COLUMNS = ["key", "state", "file", "line_no"]
 def text_report_roundtrip(spark: SparkSession, rows: DataFrame, folder: str,
                           columns: list[str] | None = None) -> DataFrame:
     """Write ``columns`` of ``rows`` as unquoted comma-separated lines into the new ``folder``
-    and read them back, split the same way, with the original column types.
+    and read them back, split the same way, with the input column types.
 
     Missing values are written as empty text. Writing fails if ``folder`` exists. Rows come back
     equal whenever no value holds a comma or a newline.

@@ -54,22 +54,22 @@ def stock_total_volume(details: DataFrame) -> DataFrame:
 
 
 def stock_max_volume(quotes: DataFrame, floor: int | None = None) -> DataFrame:
-    """``symbol, max_volume``; ``floor=0`` reproduces the original job, which started at 0."""
+    """``symbol, max_volume``; ``floor=0`` gives the legacy report, whose maximum started at 0."""
     return max_by_key(ingest_quotes(quotes), "symbol", "volume", "max_volume", floor=floor)
 
 
 def stock_min_volume(quotes: DataFrame, ceiling: int | None = None) -> DataFrame:
-    """``symbol, min_volume``; ``ceiling=999999999`` reproduces the original job's start value."""
+    """``symbol, min_volume``; ``ceiling=999999999`` gives the legacy report's start value."""
     return min_by_key(ingest_quotes(quotes), "symbol", "volume", "min_volume", ceiling=ceiling)
 
 
 def stock_max_volume_legacy(quotes: DataFrame) -> DataFrame:
-    """Largest volume per symbol, never below zero, as the original job reported it."""
+    """Largest volume per symbol, never below zero, as the legacy report computed it."""
     return stock_max_volume(quotes, floor=0)
 
 
 def stock_min_volume_legacy(quotes: DataFrame) -> DataFrame:
-    """Smallest volume per symbol, never above 999999999, as the original job reported it."""
+    """Smallest volume per symbol, never above 999999999, as the legacy report computed it."""
     return stock_min_volume(quotes, ceiling=999_999_999)
 
 

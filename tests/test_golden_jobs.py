@@ -132,7 +132,7 @@ def test_enrich_employees_fails_on_empty_lookup(spark, scratch):
 
 
 @pytest.mark.parametrize("pos,qty,sales", [
-    # As printed in the course notes.
+    # The worked retail example as printed, slips included.
     (["11,101,20,10", "11,102,10,5", "12,10,30,10", "12,102,20,5",
       "11,101,20,10", "11,102,10,5", "12,101,30,10", "12,102,20,5"],
      ["10\t30", "101\t70", "102\t60"], ["11\t500.00", "12\t800.00"]),

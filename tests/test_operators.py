@@ -39,7 +39,7 @@ def test_integer_mean_truncates_toward_zero(spark):
         ("a", -3), ("b", 7), ("c", 2**62)]
 
 
-def test_floor_and_ceiling_reproduce_original_starting_values(spark):
+def test_floor_and_ceiling_give_legacy_starting_values(spark):
     df = spark.createDataFrame([("neg", -3), ("neg", -4), ("big", 3_000_000_000)],
                                "k string, v long")
     assert _rows(max_by_key(df, "k", "v", "m", floor=0), "k", "m") == [

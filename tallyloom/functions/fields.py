@@ -23,18 +23,24 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
         F.split(trimmed, quoted, -1))
 
 
-def with_fields(df: DataFrame, line: str = "line", name: str = "_f",
-                sep: str = ",") -> DataFrame:
-    """``df`` plus the fields of its ``line`` column as the array column ``name``.
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` plus ``columns``, each evaluated exactly once per row.
 
-    The array comes out of a one-row generator, so later filters and projections read it
-    instead of each re-splitting the line: Catalyst would otherwise push a validity filter
-    below the projection and inline the split into every predicate that uses a field.
+    The values come out of a one-row generator, so later filters and projections read them.
+    Otherwise Catalyst pushes a filter below the projection that defines a column and inlines
+    the column's expression into every predicate that uses it.
     """
-    one = F.array(F.struct(split_fields(line, sep).alias(name)))
+    one = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
     return df.select("*", F.inline(one))
 
 
+def with_fields(df: DataFrame, line: str = "line", name: str = "_f",
+                sep: str = ",") -> DataFrame:
+    """``df`` plus the fields of its ``line`` column as the array column ``name``, split once
+    per row (see :func:`computed_once`)."""
+    return computed_once(df, {name: split_fields(line, sep)})
+
+
 def field(fields: Column | str, position: int) -> Column:
     """Field ``position`` (from 0), or null when the line has fewer fields."""
     return F.get(as_col(fields), position)

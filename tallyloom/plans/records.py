@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.fields import field, n_fields, with_fields
+from tallyloom.functions.fields import computed_once, field, n_fields, with_fields
 from tallyloom.functions.values import (
     java_float,
     price_decimal,
@@ -35,6 +35,11 @@ def _split(lines: DataFrame) -> DataFrame:
     return with_fields(lines.select(*PROVENANCE))
 
 
+def _typed(lines: DataFrame, columns: dict) -> DataFrame:
+    """The split lines plus typed fields, each parsed once per row."""
+    return computed_once(_split(lines), columns)
+
+
 def _f(position: int):
     return field("_f", position)
 
@@ -48,7 +53,7 @@ def parse_quotes(lines: DataFrame) -> DataFrame:
 
     Header lines are rejected because their volume field is not a number.
     """
-    df = _split(lines).select(*PROVENANCE, "_f", strict_long(_f(7)).alias("volume"))
+    df = _typed(lines, {"volume": strict_long(_f(7))})
     reason = first_failure([("short", _nf() >= 8), ("bad_volume", F.col("volume").isNotNull())])
     return df.select(*PROVENANCE,
                      _f(0).alias("venue"), _f(1).alias("symbol"),
@@ -61,7 +66,7 @@ def parse_stock_details(lines: DataFrame) -> DataFrame:
 
     The key is field 5 as written, so an empty field 5 followed by more fields is the key ''.
     """
-    df = _split(lines).select(*PROVENANCE, "_f", strict_long(_f(3)).alias("volume"))
+    df = _typed(lines, {"volume": strict_long(_f(3))})
     reason = first_failure([("short", _nf() >= 6), ("bad_volume", F.col("volume").isNotNull())])
     return df.select(*PROVENANCE, _f(5).alias("stock_key"), "volume", reason.alias("reason"))
 
@@ -69,7 +74,7 @@ def parse_stock_details(lines: DataFrame) -> DataFrame:
 def parse_speed_readings(lines: DataFrame) -> DataFrame:
     """Speed readings: ``vehicle_id, speed, reading_ts, camera_id``; rejects ``short``,
     ``bad_speed``. The speed is a 32-bit float, NaN and infinities kept."""
-    df = _split(lines).select(*PROVENANCE, "_f", java_float(_f(1)).alias("speed"))
+    df = _typed(lines, {"speed": java_float(_f(1))})
     reason = first_failure([("short", _nf() >= 2), ("bad_speed", F.col("speed").isNotNull())])
     return df.select(*PROVENANCE,
                      _f(0).alias("vehicle_id"), "speed",
@@ -84,9 +89,7 @@ def parse_calls(lines: DataFrame) -> DataFrame:
     ``minutes`` is the call's length in seconds divided by 60, truncated toward zero, so it is
     negative when the end precedes the start. The flag stays raw text: only ``1`` is long distance.
     """
-    df = _split(lines).select(*PROVENANCE, "_f",
-                              strict_timestamp(_f(2)).alias("start_ts"),
-                              strict_timestamp(_f(3)).alias("end_ts"))
+    df = _typed(lines, {"start_ts": strict_timestamp(_f(2)), "end_ts": strict_timestamp(_f(3))})
     reason = first_failure([("short", _nf() >= 5),
                             ("bad_start", F.col("start_ts").isNotNull()),
                             ("bad_end", F.col("end_ts").isNotNull())])
@@ -105,9 +108,7 @@ def parse_sales(lines: DataFrame) -> DataFrame:
     decimals (``$5``, ``5.``, ``1.005`` and ``''`` are not prices). Rejects are ``short``,
     ``bad_qty``, ``bad_price``. ``sold_at`` is null unless field 4 is a valid time.
     """
-    df = _split(lines).select(*PROVENANCE, "_f",
-                              strict_long(_f(2)).alias("qty_sold"),
-                              price_decimal(_f(3)).alias("unit_price"))
+    df = _typed(lines, {"qty_sold": strict_long(_f(2)), "unit_price": price_decimal(_f(3))})
     reason = first_failure([("short", _nf() >= 4),
                             ("bad_qty", F.col("qty_sold").isNotNull()),
                             ("bad_price", F.col("unit_price").isNotNull())])
@@ -122,7 +123,7 @@ def parse_quantities(lines: DataFrame) -> DataFrame:
     Valid with 3+ fields and an integer quantity; the price is not looked at. Rejects are
     ``short`` and ``bad_qty``.
     """
-    df = _split(lines).select(*PROVENANCE, "_f", strict_long(_f(2)).alias("qty_sold"))
+    df = _typed(lines, {"qty_sold": strict_long(_f(2))})
     reason = first_failure([("short", _nf() >= 3), ("bad_qty", F.col("qty_sold").isNotNull())])
     return df.select(*PROVENANCE, _f(0).alias("store_id"), _f(1).alias("item_id"), "qty_sold",
                      reason.alias("reason"))

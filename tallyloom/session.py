@@ -17,6 +17,11 @@ DEFAULT_CONF = {
     "spark.sql.ui.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (running totals, seen positions) lives in RocksDB on local disk and is
+    # checkpointed incrementally, so state far larger than memory stays cheap to commit.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

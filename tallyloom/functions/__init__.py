@@ -1,9 +1,17 @@
 """Column expressions shared by every job. All are built from Spark built-in functions."""
 
-from tallyloom.functions.fields import field, n_fields, split_fields, with_fields
+from tallyloom.functions.fields import (
+    computed_once,
+    field,
+    n_fields,
+    project_positions,
+    split_fields,
+    with_fields,
+)
 from tallyloom.functions.render import render_delimited
 from tallyloom.functions.tokens import TOKEN_PATTERN, tokens
 from tallyloom.functions.values import (
+    elapsed_minutes,
     file_day,
     java_float,
     price_decimal,
@@ -16,11 +24,14 @@ from tallyloom.functions.values import (
 
 __all__ = [
     "TOKEN_PATTERN",
+    "computed_once",
+    "elapsed_minutes",
     "field",
     "file_day",
     "java_float",
     "n_fields",
     "price_decimal",
+    "project_positions",
     "render_delimited",
     "split_fields",
     "strict_date",

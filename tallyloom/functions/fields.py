@@ -46,6 +46,16 @@ def field(fields: Column | str, position: int) -> Column:
     return F.get(as_col(fields), position)
 
 
+def project_positions(df: DataFrame, positions: dict[str, int], fields: str = "_f",
+                      keep: list[str] | None = None) -> DataFrame:
+    """Name fields by position: ``{"symbol": 1, "volume": 7}`` selects ``_f[1]`` and ``_f[7]``.
+
+    A short line gives nulls rather than an error. ``keep`` lists other columns to carry along.
+    """
+    return df.select(*(keep or []),
+                     *[field(fields, pos).alias(name) for name, pos in positions.items()])
+
+
 def n_fields(fields: Column | str) -> Column:
     """Number of fields, as an int."""
     return F.size(as_col(fields))

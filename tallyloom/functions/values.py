@@ -72,6 +72,14 @@ def price_decimal(c: Column | str) -> Column:
     return F.when(c.rlike(PRICE_PATTERN), c.try_cast(PRICE_TYPE))
 
 
+def elapsed_minutes(start: Column | str, end: Column | str) -> Column:
+    """Whole minutes from ``start`` to ``end``: elapsed seconds divided by 60, truncated toward
+    zero, so 59 seconds is 0 and an end 90 seconds before the start is -1."""
+    seconds = F.unix_seconds(as_col(end)) - F.unix_seconds(as_col(start))
+    return F.when(seconds >= 0, F.floor(seconds / F.lit(60))).otherwise(
+        F.ceil(seconds / F.lit(60))).cast("long")
+
+
 def utc_date_of(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     seconds = F.unix_seconds(as_col(ts))

@@ -108,6 +108,28 @@ def lookup_left(df: DataFrame, lookup: DataFrame, df_key: str, values: list[str]
     return joined.drop("_lookup_key")
 
 
+def lookup_multi(df: DataFrame, lookups: list[tuple[DataFrame, list[str], int | None]],
+                 df_key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Probe several lookups on the same key in one pass, appending their values in order.
+
+    ``lookups`` holds ``(lookup, values, approx_keys)`` triples. Each broadcast lookup is one
+    more hash probe in the same stage, so the main input is still read and never shuffled.
+    """
+    for lookup, values, approx_keys in lookups:
+        df = lookup_left(df, lookup, df_key, values, approx_keys, max_broadcast_rows)
+    return df
+
+
+def load_lookup(lines: DataFrame, spec: LookupSpec, strict: bool = True
+                ) -> tuple[DataFrame, int]:
+    """The current lookup of ``spec`` from its raw lines, and its estimated key count.
+
+    Strict loading fails on an empty table or a short line; lenient loading skips short lines.
+    """
+    approx_keys = check_lookup(lines, spec) if strict else estimate_keys(lines, spec)
+    return current_lookup(lines, spec), approx_keys
+
+
 def lookup_strict(df: DataFrame, lookup: DataFrame, df_key: str, values: list[str],
                   approx_keys: int | None = None,
                   max_broadcast_rows: int = MAX_BROADCAST_ROWS,

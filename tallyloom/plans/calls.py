@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import field, n_fields, with_fields
 from tallyloom.functions.values import utc_date_of
+from tallyloom.operators.filters import filter_equals, having_at_least
 from tallyloom.operators.graph import connected_components
 from tallyloom.operators.validate import rejected_rows, valid_rows
 from tallyloom.plans.records import parse_calls
@@ -37,7 +38,7 @@ def call_rejects(lines: DataFrame) -> DataFrame:
 
 def long_distance(calls: DataFrame, flag: str = LONG_DISTANCE) -> DataFrame:
     """Valid calls whose flag is exactly ``flag``."""
-    return calls.where(F.col("flag") == F.lit(flag))
+    return filter_equals(calls, "flag", flag)
 
 
 def caller_flagged_minutes(lines: DataFrame, flag: str = LONG_DISTANCE) -> DataFrame:
@@ -55,7 +56,7 @@ def heavy_callers(lines: DataFrame, flag: str = LONG_DISTANCE,
     """
     totals = long_distance(ingest_calls(lines), flag).groupBy("caller").agg(
         F.sum("minutes").alias("total_minutes"))
-    return totals.where(F.col("total_minutes") >= min_minutes)
+    return having_at_least(totals, "total_minutes", min_minutes)
 
 
 def heavy_callers_legacy(lines: DataFrame, flag: str = LONG_DISTANCE,

@@ -16,8 +16,10 @@ from tallyloom.operators.lookups import (
     check_lookup,
     current_lookup,
     estimate_keys,
+    load_lookup,
     lookup_fields,
     lookup_left,
+    lookup_multi,
 )
 from tallyloom.plans.records import parse_roster
 
@@ -44,13 +46,11 @@ def enrich_employees(employees: DataFrame, salaries: DataFrame,
     Both lookups are checked first (one small job each); each may then miss independently,
     giving null. Repeated and empty roster lines are kept.
     """
-    salary_keys = check_lookup(salaries, SALARY)
-    designation_keys = check_lookup(designations, DESIGNATION)
-    roster = parse_roster(employees)
-    with_salary = lookup_left(roster, current_lookup(salaries, SALARY), "emp_id", ["salary"],
-                              approx_keys=salary_keys)
-    enriched = lookup_left(with_salary, current_lookup(designations, DESIGNATION), "emp_id",
-                           ["designation"], approx_keys=designation_keys)
+    salary, salary_keys = load_lookup(salaries, SALARY)
+    designation, designation_keys = load_lookup(designations, DESIGNATION)
+    enriched = lookup_multi(parse_roster(employees),
+                            [(salary, ["salary"], salary_keys),
+                             (designation, ["designation"], designation_keys)], "emp_id")
     return enriched.select("file", "line_no", "line", "emp_id", "salary", "designation")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import computed_once, field, n_fields, with_fields
 from tallyloom.functions.values import (
+    elapsed_minutes,
     java_float,
     price_decimal,
     strict_date,
@@ -93,8 +94,7 @@ def parse_calls(lines: DataFrame) -> DataFrame:
     reason = first_failure([("short", _nf() >= 5),
                             ("bad_start", F.col("start_ts").isNotNull()),
                             ("bad_end", F.col("end_ts").isNotNull())])
-    # Integral division of longs truncates toward zero.
-    minutes = F.expr("(unix_seconds(end_ts) - unix_seconds(start_ts)) div 60")
+    minutes = elapsed_minutes("start_ts", "end_ts")
     return df.select(*PROVENANCE,
                      _f(0).alias("caller"), _f(1).alias("callee"), "start_ts", "end_ts",
                      _f(4).alias("flag"), minutes.alias("minutes"),

@@ -11,12 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.fields import with_fields
 from tallyloom.operators.lookups import broadcast_if_small
 
 # Most rows the per-block table may have for it to be broadcast; beyond it a shuffle join is used.
 MAX_BROADCAST_BLOCKS = 2_000_000
 
 
+def read_delimited(spark: SparkSession, path: str, sep: str = ",",
+                   numbered: bool = False) -> DataFrame:
+    """Headerless delimited records of any width: the line table plus ``fields``, the line split
+    at every ``sep`` with no quoting or trimming and trailing empty fields dropped."""
+    return with_fields(read_text_lines(spark, path, numbered), name="fields", sep=sep)
+
+
 def read_text_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Read text files under ``path`` (a file, folder or glob) as a line table.
 

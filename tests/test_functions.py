@@ -104,3 +104,40 @@ def test_tokens_break_only_on_five_separators(spark):
 def test_render_prints_missing_values(spark):
     df = spark.createDataFrame([("a", None, 3)], "x string, y string, z int")
     assert df.select(render_delimited(["x", "y", "z"], ",")).first()[0] == "a,null,3"
+
+
+def test_elapsed_minutes_truncate_toward_zero(spark):
+    from tallyloom.functions import elapsed_minutes
+
+    df = spark.createDataFrame([("2016-12-01 10:00:00", "2016-12-01 10:30:59"),
+                                ("2016-12-01 12:01:30", "2016-12-01 12:00:00"),
+                                ("2016-12-01 23:40:00", "2016-12-02 00:20:00"),
+                                ("2016-12-01 10:00:00", "2016-12-01 10:00:59")], "s string, e string")
+    got = [r[0] for r in df.select(elapsed_minutes(strict_timestamp("s"),
+                                                   strict_timestamp("e"))).collect()]
+    assert got == [30, -1, 40, 0]
+
+
+def test_project_positions_gives_nulls_for_short_lines(spark):
+    from tallyloom.functions import project_positions, with_fields
+
+    df = with_fields(spark.createDataFrame([("x,AAA,x,x,x,x,x,100",), ("x,BAD",)], "line string"))
+    got = project_positions(df, {"symbol": 1, "volume": 7}).collect()
+    assert [tuple(r) for r in got] == [("AAA", "100"), ("BAD", None)]
+
+
+def test_read_delimited_and_explode_tokens(spark, scratch):
+    import os
+
+    from tallyloom.plans.words import explode_tokens
+    from tallyloom.sources import read_delimited
+
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w") as fh:
+        fh.write("a|b||\n\nc d|e\n")
+    df = read_delimited(spark, f"{scratch}/in", sep="|", numbered=True)
+    assert sorted((r["line_no"], r["fields"]) for r in df.collect()) == [
+        (1, ["a", "b"]), (2, [""]), (3, ["c d", "e"])]
+    words = explode_tokens(df, keep=["line_no"]).collect()
+    assert sorted((r["line_no"], r["word"]) for r in words) == [
+        (1, "a|b||"), (3, "c"), (3, "d|e")]

@@ -136,3 +136,23 @@ def test_connected_components_match_union_find(spark):
     got = {r["node"]: (r["component"], r["component_size"])
            for r in connected_components(df, "a", "b").collect()}
     assert got == _components_by_union_find(edges)
+
+
+def test_filters_and_threshold(spark):
+    from tallyloom.operators.filters import filter_equals, having_at_least, sort_by_key
+
+    df = spark.createDataFrame([("1", 60), ("01", 70), (" 1", 59), ("1", 59)], "f string, m long")
+    assert _rows(filter_equals(df, "f", "1"), "f", "m") == [("1", 59), ("1", 60)]
+    assert _rows(having_at_least(df, "m", 60), "m") == [(60,), (70,)]
+    keys = spark.createDataFrame([("a",), ("B",), ("10",), ("9",)], "k string")
+    assert [r[0] for r in sort_by_key(keys, "k").collect()] == ["10", "9", "B", "a"]
+
+
+def test_lookup_multi_probes_each_lookup(spark):
+    from tallyloom.operators.lookups import lookup_multi
+
+    main = spark.createDataFrame([("1",), ("2",), ("3",)], "k string")
+    a = spark.createDataFrame([("1", "x"), ("2", "y")], "key string, a string")
+    b = spark.createDataFrame([("2", "p"), ("3", "q")], "key string, b string")
+    out = lookup_multi(main, [(a, ["a"], 2), (b, ["b"], 2)], "k")
+    assert _rows(out, "k", "a", "b") == [("1", "x", None), ("2", "y", "p"), ("3", None, "q")]

@@ -10,7 +10,7 @@ state keeps one row per key, spread over the state store's partitions.
 Running totals use Spark's streaming aggregation in complete mode: the state store holds the
 totals and each micro-batch writes the whole result as a new version. Ingestion jobs drop
 repeated ``(file, line_no)`` positions with streaming deduplication and append each batch's
-rows and rejects under its batch id.
+rows and rejects as a committed batch.
 """
 
 from __future__ import annotations

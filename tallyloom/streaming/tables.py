@@ -1,71 +1,92 @@
 """Result tables written by streaming jobs.
 
-Two layouts, both exactly-once under replay:
-
-* **versioned** (:class:`VersionedTable`): each micro-batch writes the complete current result as
-  a new version folder ``v=<batch id>`` and then records the id in ``_versions``. Readers take the
-  highest recorded version, so they never see a half-written result.
-* **batch log** (:class:`BatchLog`): each micro-batch appends its rows under ``batch=<batch id>``,
-  overwriting a previous attempt of the same batch. Readers see the union of all batches.
+Every micro-batch writes its output into a new folder named after the batch id and a fresh
+attempt id. The write is committed by appending one marker row to the table's ``_commits``
+log. Readers see only committed attempts, one per batch id (the latest). A batch replayed after
+a failure writes a new attempt with the same rows rather than deleting the old one, so nothing
+is lost, nothing is counted twice, and no folder is ever removed.
+
+Two layouts:
+
+* **versioned** (:class:`VersionedTable`): each micro-batch writes the complete current result;
+  readers take the highest committed batch.
+* **batch log** (:class:`BatchLog`): each micro-batch appends its own rows; readers take the
+  union of every committed batch.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+_COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.LongType(), False),
+                               T.StructField("attempt", T.StringType(), False)])
 
 
-def _version_folder(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/v={version:012d}"
+def _new_attempt() -> str:
+    # Time first, so that the latest attempt of a batch sorts last.
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
-class VersionedTable:
-    """A table whose current content is replaced wholesale by each micro-batch."""
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
 
+
+class _CommittedFolders:
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
 
+    def _folder(self, batch_id: int, attempt: str) -> str:
+        return f"{self.path}/batch={int(batch_id)}/attempt={attempt}"
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_version_folder(self.path, batch_id))
-        spark = df.sparkSession
-        marker = spark.createDataFrame([(int(batch_id),)], _VERSION_SCHEMA)
-        marker.write.mode("append").parquet(f"{self.path}/_versions")
+        attempt = _new_attempt()
+        df.write.mode("errorifexists").parquet(self._folder(batch_id, attempt))
+        marker = df.sparkSession.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
+        marker.write.mode("append").parquet(f"{self.path}/_commits")
 
-    def latest_version(self, spark: SparkSession) -> int | None:
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
-            row = spark.read.schema(_VERSION_SCHEMA).parquet(f"{self.path}/_versions").agg(
-                F.max("version")).first()
-        except Exception as exc:  # no batch has committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
+        except Exception as exc:
+            if _missing(exc):
                 return None
             raise
-        return None if row is None or row[0] is None else int(row[0])
+        return commits.groupBy("batch").agg(F.max("attempt").alias("attempt"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        version = self.latest_version(spark)
-        if version is None:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(_version_folder(self.path, version))
+    def _empty(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([], self.schema)
 
 
-class BatchLog:
-    """An append-only table written one micro-batch at a time."""
+class VersionedTable(_CommittedFolders):
+    """A table whose current content is replaced wholesale by each micro-batch."""
 
-    def __init__(self, path: str, schema: T.StructType):
-        self.path = path.rstrip("/")
-        self.schema = schema
+    def read(self, spark: SparkSession) -> DataFrame:
+        commits = self._commits(spark)
+        latest = None if commits is None else commits.orderBy(F.col("batch").desc()).first()
+        if latest is None:
+            return self._empty(spark)
+        return spark.read.schema(self.schema).parquet(
+            self._folder(latest["batch"], latest["attempt"]))
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+
+class BatchLog(_CommittedFolders):
+    """An append-only table written one micro-batch at a time."""
 
     def read(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(self.schema).parquet(f"{self.path}/batch=*")
-        except Exception as exc:  # nothing written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return spark.createDataFrame([], self.schema)
-            raise
+        commits = self._commits(spark)
+        if commits is None:
+            return self._empty(spark)
+        # Partition discovery adds batch and attempt; keep only the committed attempts.
+        rows = (spark.read.option("basePath", self.path)
+                .parquet(f"{self.path}/batch=*/attempt=*")
+                .withColumn("batch", F.col("batch").cast("long"))
+                .withColumn("attempt", F.col("attempt").cast("string")))
+        # One commit row per micro-batch; adaptive execution broadcasts it once measured.
+        kept = rows.join(commits, ["batch", "attempt"], "left_semi")
+        return kept.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])

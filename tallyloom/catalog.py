@@ -38,6 +38,10 @@ def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
     return words.word_count_per_file(_t(spark, root, "corpus_lines"))
 
 
+def word_count_by_collection(spark: SparkSession, root: str) -> DataFrame:
+    return words.word_count_by_collection(_t(spark, root, "corpus_lines"))
+
+
 def word_document_frequency(spark: SparkSession, root: str) -> DataFrame:
     return words.word_document_frequency(_t(spark, root, "corpus_lines"))
 
@@ -176,6 +180,10 @@ def daily_heavy_callers(spark: SparkSession, root: str) -> DataFrame:
     return calls.daily_heavy_callers(_t(spark, root, "call_lines"))
 
 
+def caller_peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    return calls.caller_peak_hours(_t(spark, root, "call_lines"))
+
+
 def call_minutes_by_flag(spark: SparkSession, root: str) -> DataFrame:
     return calls.call_minutes_by_flag(_t(spark, root, "call_lines"))
 
@@ -267,6 +275,10 @@ def top_items_by_quantity(spark: SparkSession, root: str) -> DataFrame:
     return retail.top_items_by_quantity(_t(spark, root, "pos_lines"))
 
 
+def store_returns(spark: SparkSession, root: str) -> DataFrame:
+    return retail.store_returns(_t(spark, root, "pos_lines"))
+
+
 def item_quantity_lists(spark: SparkSession, root: str) -> DataFrame:
     return retail.item_quantity_lists(_t(spark, root, "pos_lines"))
 

@@ -83,6 +83,15 @@ def daily_heavy_callers(lines: DataFrame, flag: str = LONG_DISTANCE,
     return totals.where(F.col("total_minutes") >= min_minutes)
 
 
+def caller_peak_hours(lines: DataFrame, flag: str = LONG_DISTANCE) -> DataFrame:
+    """``caller, hour, n_calls, total_minutes`` of long-distance calls by UTC hour of day (0-23)
+    of their start."""
+    calls = long_distance(ingest_calls(lines), flag).withColumn(
+        "hour", F.pmod(F.floor(F.unix_seconds("start_ts") / F.lit(3600)), F.lit(24)).cast("int"))
+    return calls.groupBy("caller", "hour").agg(
+        F.count(F.lit(1)).alias("n_calls"), F.sum("minutes").alias("total_minutes"))
+
+
 def call_minutes_by_flag(lines: DataFrame) -> DataFrame:
     """``flag, n_calls, total_minutes`` per raw flag text."""
     return ingest_calls(lines).groupBy("flag").agg(

@@ -90,6 +90,16 @@ def top_items_by_quantity(lines: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "item_id", "total_qty")
 
 
+def store_returns(lines: DataFrame) -> DataFrame:
+    """``store_id, n_returns, units_returned, value_returned`` over valid sales with a negative
+    quantity; units and value are reported as positive amounts."""
+    returns = ingest_pos(lines).where(F.col("qty_sold") < 0)
+    return returns.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("n_returns"),
+        (-F.sum("qty_sold")).alias("units_returned"),
+        (-_sales_value()).alias("value_returned"))
+
+
 def item_quantity_lists(lines: DataFrame) -> DataFrame:
     """``item_id, quantities``: every valid quantity of the item in ascending order."""
     return sorted_values_by_key(quantities(lines), "item_id", "qty_sold", "quantities")

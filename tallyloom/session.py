@@ -22,18 +22,44 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Checkpoint files of finished iterations are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+# Added on a cluster (any master other than local). Shuffles start with many partitions, which
+# adaptive execution coalesces toward the advisory size, so a large shuffle never has to fit in
+# a few hundred tasks and a small one does not run thousands of empty tasks. Scan splits are
+# large because every row is parsed by regular expressions anyway.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "tallyloom",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session configured for the jobs; ``master`` is only set when given."""
+    """Return a session configured for the jobs; ``master`` is only set when given.
+
+    Settings in ``conf`` win over the defaults. When the session runs on a cluster, the cluster
+    settings are applied too, except those already set by ``conf`` or ``spark-submit``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        submitted = spark.sparkContext.getConf()
+        for key, value in CLUSTER_CONF.items():
+            if key not in (conf or {}) and not submitted.contains(key):
+                spark.conf.set(key, value)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:

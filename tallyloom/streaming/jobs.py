@@ -7,8 +7,10 @@ micro-batches of at most ``files_per_batch`` files, then stops; running again la
 only the files that arrived since. No watermark is set, so late lines are always counted: the
 state keeps one row per key, spread over the state store's partitions.
 
-Running totals use Spark's streaming aggregation in complete mode: the state store holds the
-totals and each micro-batch writes the whole result as a new version. Ingestion jobs drop
+Running totals use Spark's streaming aggregation in update mode: the state store holds the
+totals and each micro-batch appends only the totals that changed to a change log, so its cost
+follows its own input rather than the size of the result. Reading takes each key's latest
+change. Ingestion jobs drop
 repeated ``(file, line_no)`` positions with streaming deduplication and append each batch's
 rows and rejects as a committed batch.
 """
@@ -29,7 +31,7 @@ from tallyloom.operators.validate import REJECT_COLUMNS
 from tallyloom.plans import calls, employees, retail, speed, stocks
 from tallyloom.plans.records import parse_calls, parse_quotes, parse_sales, parse_speed_readings
 from tallyloom.sources.tables import LINE_SCHEMA
-from tallyloom.streaming.tables import BatchLog, VersionedTable
+from tallyloom.streaming.tables import BatchLog
 
 FILES_PER_BATCH = 1
 
@@ -44,29 +46,47 @@ def read_line_stream(spark: SparkSession, source: str,
 
 @dataclass(frozen=True)
 class RunningAggregate:
-    """A streaming aggregation and how its state becomes the result table."""
+    """A streaming aggregation and how its state becomes the result table.
+
+    ``state`` is the streaming aggregation; ``flat`` turns its updated rows into flat
+    ``keys`` plus values (``flat_schema``); ``finish`` turns the current flat rows into the
+    result (``schema``).
+    """
 
     state: Callable[[DataFrame], DataFrame]
-    finish: Callable[[DataFrame], DataFrame]
+    keys: list[str]
+    flat_schema: T.StructType
     schema: T.StructType
+    flat: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def _run_versioned(spark: SparkSession, source: str, checkpoint: str, result: str,
+def _run_changelog(spark: SparkSession, source: str, checkpoint: str, result: str,
                    job: RunningAggregate, files_per_batch: int) -> None:
-    table = VersionedTable(result, job.schema)
+    """Run ``job`` in update mode: each micro-batch appends only the keys whose totals changed,
+    so a batch costs its own changes rather than the whole result."""
+    log = BatchLog(result, job.flat_schema)
 
-    def write_version(batch: DataFrame, batch_id: int) -> None:
-        table.write(job.finish(batch), batch_id)
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        log.write(job.flat(batch), batch_id)
 
     query = (job.state(read_line_stream(spark, source, files_per_batch))
-             .writeStream.outputMode("complete")
+             .writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(write_version)
+             .foreachBatch(append_changes)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
+def _current(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest change of every key: the current totals."""
+    values = [c for c in changes.columns if c not in (*keys, "batch")]
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch")).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
 _TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(),
           "date": T.DateType(), "timestamp": T.TimestampType(),
           "decimal(38,2)": T.DecimalType(38, 2), "decimal(12,2)": T.DecimalType(12, 2)}
@@ -83,7 +103,8 @@ def _schema(columns: str) -> T.StructType:
 WORD_COUNT = RunningAggregate(
     state=lambda lines: lines.select(F.explode(tokens("line")).alias("word"))
     .groupBy("word").agg(F.count(F.lit(1)).alias("n")),
-    finish=lambda state: state,
+    keys=["word"],
+    flat_schema=_schema("word string, n bigint"),
     schema=_schema("word string, n bigint"))
 
 
@@ -94,13 +115,18 @@ def _valid(parsed: DataFrame) -> DataFrame:
 HEAVY_CALLERS = RunningAggregate(
     state=lambda lines: _valid(parse_calls(lines)).where(F.col("flag") == calls.LONG_DISTANCE)
     .groupBy("caller").agg(F.sum("minutes").alias("total_minutes")),
-    finish=lambda state: state.where(F.col("total_minutes") >= calls.HEAVY_MINUTES),
+    keys=["caller"],
+    flat_schema=_schema("caller string, total_minutes bigint"),
+    # Minutes can be negative, so a caller may also drop back below the threshold.
+    finish=lambda rows: rows.where(F.col("total_minutes") >= calls.HEAVY_MINUTES),
     schema=_schema("caller string, total_minutes bigint"))
 
 SPEEDING_PERCENT = RunningAggregate(
     state=lambda lines: _valid(parse_speed_readings(lines)).groupBy("vehicle_id").agg(
         F.count_if((F.col("speed") > F.lit(speed.SPEED_LIMIT)) & ~F.isnan("speed")).alias("n_over"),
         F.count(F.lit(1)).alias("n_readings")),
+    keys=["vehicle_id"],
+    flat_schema=_schema("vehicle_id string, n_over bigint, n_readings bigint"),
     finish=lambda state: state.select(
         "vehicle_id", ((F.col("n_over") * 100).cast("double") / F.col("n_readings"))
         .alias("pct_over")),
@@ -111,7 +137,9 @@ STORE_DAILY_SALES = RunningAggregate(
     .groupBy("store_id", "sale_day").agg(
         F.sum("qty_sold").alias("total_qty"),
         F.sum(F.col("qty_sold") * F.col("unit_price")).alias("total_sales")),
-    finish=lambda state: state,
+    keys=["store_id", "sale_day"],
+    flat_schema=_schema("store_id string, sale_day date, total_qty bigint, "
+                        "total_sales decimal(38,2)"),
     schema=_schema("store_id string, sale_day date, total_qty bigint, "
                    "total_sales decimal(38,2)"))
 
@@ -119,14 +147,17 @@ CALL_MINUTES_HOURLY = RunningAggregate(
     state=lambda lines: _valid(parse_calls(lines)).where(F.col("flag") == calls.LONG_DISTANCE)
     .groupBy(F.window("start_ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_calls"), F.sum("minutes").alias("total_minutes")),
-    finish=lambda state: state.select(F.col("window.start").alias("window_start"), "n_calls",
-                                      "total_minutes"),
+    keys=["window_start"],
+    flat=lambda state: state.select(F.col("window.start").alias("window_start"), "n_calls",
+                                    "total_minutes"),
+    flat_schema=_schema("window_start timestamp, n_calls bigint, total_minutes bigint"),
     schema=_schema("window_start timestamp, n_calls bigint, total_minutes bigint"))
 
 SYMBOL_DAILY_VOLUME = RunningAggregate(
     state=lambda lines: _valid(parse_quotes(lines)).groupBy("symbol", "trade_day").agg(
         F.sum("volume").alias("total_volume"), F.count(F.lit(1)).alias("n_quotes")),
-    finish=lambda state: state,
+    keys=["symbol", "trade_day"],
+    flat_schema=_schema("symbol string, trade_day date, total_volume bigint, n_quotes bigint"),
     schema=_schema("symbol string, trade_day date, total_volume bigint, n_quotes bigint"))
 
 
@@ -137,11 +168,14 @@ def _latest_lookup(spec: LookupSpec) -> RunningAggregate:
         return usable.groupBy("key").agg(
             F.max_by(payload, F.struct("file", "line_no")).alias("_latest"))
 
+    columns = _schema(f"key string, {spec.value_name} string, file string, line_no bigint")
     return RunningAggregate(
         state=state,
-        finish=lambda s: s.select("key", f"_latest.{spec.value_name}", "_latest.file",
-                                  "_latest.line_no"),
-        schema=_schema(f"key string, {spec.value_name} string, file string, line_no bigint"))
+        keys=["key"],
+        flat=lambda s: s.select("key", f"_latest.{spec.value_name}", "_latest.file",
+                                "_latest.line_no"),
+        flat_schema=columns,
+        schema=columns)
 
 
 SALARY_UPSERT = _latest_lookup(employees.SALARY)
@@ -162,12 +196,15 @@ RUNNING = {
 def run_running_aggregate(spark: SparkSession, job: str, source: str, checkpoint: str,
                           result: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Bring the result of the running job ``job`` (a key of ``RUNNING``) up to date."""
-    _run_versioned(spark, source, checkpoint, result, RUNNING[job], files_per_batch)
+    _run_changelog(spark, source, checkpoint, result, RUNNING[job], files_per_batch)
 
 
 def read_running_aggregate(spark: SparkSession, job: str, result: str) -> DataFrame:
-    """The current result of the running job ``job``."""
-    return VersionedTable(result, RUNNING[job].schema).read(spark)
+    """The current result of the running job ``job``: the latest change of every key."""
+    spec = RUNNING[job]
+    changes = BatchLog(result, spec.flat_schema).read(spark, with_batch=True)
+    current = spec.finish(_current(changes, spec.keys))
+    return current.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
 
 
 def _set_aside_short(spark: SparkSession, source: str, checkpoint: str, rejects: str,

@@ -6,12 +6,9 @@ log. Readers see only committed attempts, one per batch id (the latest). A batch
 a failure writes a new attempt with the same rows rather than deleting the old one, so nothing
 is lost, nothing is counted twice, and no folder is ever removed.
 
-Two layouts:
-
-* **versioned** (:class:`VersionedTable`): each micro-batch writes the complete current result;
-  readers take the highest committed batch.
-* **batch log** (:class:`BatchLog`): each micro-batch appends its own rows; readers take the
-  union of every committed batch.
+A :class:`BatchLog` is the union of every committed batch: appended rows for ingestion, and a
+change log of updated totals for running aggregates, whose current value per key is the row
+of the latest batch.
 """
 
 from __future__ import annotations
@@ -36,7 +33,9 @@ def _missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
 
 
-class _CommittedFolders:
+class BatchLog:
+    """An append-only table written one micro-batch at a time."""
+
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
@@ -63,25 +62,12 @@ class _CommittedFolders:
         return spark.createDataFrame([], self.schema)
 
 
-class VersionedTable(_CommittedFolders):
-    """A table whose current content is replaced wholesale by each micro-batch."""
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        commits = self._commits(spark)
-        latest = None if commits is None else commits.orderBy(F.col("batch").desc()).first()
-        if latest is None:
-            return self._empty(spark)
-        return spark.read.schema(self.schema).parquet(
-            self._folder(latest["batch"], latest["attempt"]))
-
-
-class BatchLog(_CommittedFolders):
-    """An append-only table written one micro-batch at a time."""
-
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, with_batch: bool = False) -> DataFrame:
+        """Every committed row; with ``with_batch`` also the ``batch`` id that wrote it."""
         commits = self._commits(spark)
         if commits is None:
-            return self._empty(spark)
+            empty = self._empty(spark)
+            return empty.withColumn("batch", F.lit(None).cast("long")) if with_batch else empty
         # Partition discovery adds batch and attempt; keep only the committed attempts.
         rows = (spark.read.option("basePath", self.path)
                 .parquet(f"{self.path}/batch=*/attempt=*")
@@ -89,4 +75,5 @@ class BatchLog(_CommittedFolders):
                 .withColumn("attempt", F.col("attempt").cast("string")))
         # One commit row per micro-batch; adaptive execution broadcasts it once measured.
         kept = rows.join(commits, ["batch", "attempt"], "left_semi")
-        return kept.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        return kept.select(*columns, "batch") if with_batch else kept.select(*columns)

@@ -31,7 +31,7 @@ from tallyloom.operators.validate import REJECT_COLUMNS
 from tallyloom.plans import calls, employees, retail, speed, stocks
 from tallyloom.plans.records import parse_calls, parse_quotes, parse_sales, parse_speed_readings
 from tallyloom.sources.tables import LINE_SCHEMA
-from tallyloom.streaming.tables import BatchLog
+from tallyloom.streaming.tables import BatchLog, ChangeLog
 
 FILES_PER_BATCH = 1
 
@@ -65,7 +65,7 @@ def _run_changelog(spark: SparkSession, source: str, checkpoint: str, result: st
                    job: RunningAggregate, files_per_batch: int) -> None:
     """Run ``job`` in update mode: each micro-batch appends only the keys whose totals changed,
     so a batch costs its own changes rather than the whole result."""
-    log = BatchLog(result, job.flat_schema)
+    log = ChangeLog(result, job.flat_schema, job.keys)
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         log.write(job.flat(batch), batch_id)
@@ -79,12 +79,6 @@ def _run_changelog(spark: SparkSession, source: str, checkpoint: str, result: st
     query.awaitTermination()
 
 
-def _current(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The latest change of every key: the current totals."""
-    values = [c for c in changes.columns if c not in (*keys, "batch")]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch")).alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
 _TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(),
@@ -202,11 +196,19 @@ def run_running_aggregate(spark: SparkSession, job: str, source: str, checkpoint
 def read_running_aggregate(spark: SparkSession, job: str, result: str) -> DataFrame:
     """The current result of the running job ``job``: the latest change of every key."""
     spec = RUNNING[job]
-    changes = BatchLog(result, spec.flat_schema).read(spark, with_batch=True)
-    current = spec.finish(_current(changes, spec.keys))
+    current = spec.finish(ChangeLog(result, spec.flat_schema, spec.keys).current(spark))
     return current.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
 
 
+def compact_running_aggregate(spark: SparkSession, job: str, result: str) -> int | None:
+    """Fold the change log of ``job`` into a snapshot, so reads no longer scan every batch.
+
+    Safe while the job runs: later batches are applied on top of the snapshot.
+    """
+    spec = RUNNING[job]
+    return ChangeLog(result, spec.flat_schema, spec.keys).compact(spark)
+
+
 def _set_aside_short(spark: SparkSession, source: str, checkpoint: str, rejects: str,
                      spec: LookupSpec, files_per_batch: int) -> None:
     log = BatchLog(rejects, _schema("file string, line_no bigint, line string, reason string"))

@@ -77,3 +77,50 @@ class BatchLog:
         kept = rows.join(commits, ["batch", "attempt"], "left_semi")
         columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         return kept.select(*columns, "batch") if with_batch else kept.select(*columns)
+
+
+class ChangeLog(BatchLog):
+    """A batch log of updated values per key, with snapshots that fold older batches.
+
+    The current value of a key is its row from the latest batch. :meth:`compact` writes the
+    current rows of every key up to the latest committed batch as a snapshot, so readers then
+    combine one snapshot with the batches after it instead of every batch ever written.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, keys: list[str]):
+        super().__init__(path, schema)
+        self.keys = keys
+        self.snapshots = BatchLog(f"{self.path}/_snapshots", schema)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*self.keys, "batch")]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("batch")).alias("_latest"))
+        return latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+    def _rows(self, spark: SparkSession) -> tuple[DataFrame, int | None]:
+        changes = self.read(spark, with_batch=True)
+        commits = self.snapshots._commits(spark)
+        upto = None if commits is None else commits.agg(F.max("batch")).first()[0]
+        if upto is None:
+            return changes, None
+        snapshot = self.snapshots.read(spark).withColumn("batch", F.lit(upto).cast("long"))
+        return snapshot.unionByName(changes.where(F.col("batch") > upto)), upto
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """One row per key with its current values."""
+        rows, _ = self._rows(spark)
+        return self._latest(rows)
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Snapshot the current rows up to the latest committed batch; returns that batch id."""
+        commits = self._commits(spark)
+        newest = None if commits is None else commits.agg(F.max("batch")).first()[0]
+        if newest is None:
+            return None
+        rows, upto = self._rows(spark)
+        if upto is not None and upto >= newest:
+            return upto
+        current = self._latest(rows.where(F.col("batch") <= newest))
+        self.snapshots.write(current, newest)
+        return int(newest)

@@ -97,3 +97,20 @@ def test_incremental_ingest_takes_each_position_once(spark, scratch):
         ("pos/2016-01-01/p", 1, 2), ("pos/2016-01-02/p", 1, 1)]
     rejects = jobs.read_ingest_rejects(spark, f"{scratch}/rej")
     assert _rows(rejects.select("line_no", "reason")) == [(2, "bad_qty")]
+
+
+def test_compaction_keeps_the_current_totals(spark, scratch):
+    source, ckpt, result = _paths(scratch)
+    rows = [("c/a", 1, "x y"), ("c/a", 2, "y"), ("c/b", 1, "y z"), ("c/c", 1, "x")]
+    for i, row in enumerate(rows[:3]):
+        _drop(spark, source, i, [row])
+    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result)
+    before = _rows(jobs.read_running_aggregate(spark, "word_count", result))
+    upto = jobs.compact_running_aggregate(spark, "word_count", result)
+    assert upto is not None
+    assert jobs.compact_running_aggregate(spark, "word_count", result) == upto
+    assert _rows(jobs.read_running_aggregate(spark, "word_count", result)) == before
+    _drop(spark, source, 3, rows[3:])
+    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result)
+    assert _rows(jobs.read_running_aggregate(spark, "word_count", result)) == _rows(
+        word_jobs.word_count(lines_df(spark, rows)))

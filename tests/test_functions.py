@@ -1,4 +1,7 @@
-"""Field splitting and strict value parsing on hand-picked odd values."""
+"""Field splitting and strict value parsing on hand-picked odd values.
+
+Every record here is made up for the test, including the malformed ones.
+"""
 
 from __future__ import annotations
 

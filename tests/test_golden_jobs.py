@@ -1,4 +1,7 @@
-"""Text in, text out: the command-line jobs on small hand-made inputs with known reports."""
+"""Text in, text out: the command-line jobs on small hand-made inputs with known reports.
+
+Every record here is made up for the test, including the malformed ones.
+"""
 
 from __future__ import annotations
 

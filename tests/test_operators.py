@@ -1,4 +1,7 @@
-"""Keyed aggregates, lookups, validation and connected components on small built inputs."""
+"""Keyed aggregates, lookups, validation and connected components on small built inputs.
+
+Every record here is made up for the test, including the malformed ones.
+"""
 
 from __future__ import annotations
 

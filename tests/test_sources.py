@@ -1,4 +1,7 @@
-"""Reading text folders as line tables, and text report round trips."""
+"""Reading text folders as line tables, and text report round trips.
+
+Every record here is made up for the test, including the malformed ones.
+"""
 
 from __future__ import annotations
 

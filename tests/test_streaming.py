@@ -1,4 +1,7 @@
-"""Streaming jobs: resuming after a stop, replaying an uncommitted batch, and late lines."""
+"""Streaming jobs: resuming after a stop, replaying an uncommitted batch, and late lines.
+
+Every record here is made up for the test, including the malformed ones.
+"""
 
 from __future__ import annotations
 

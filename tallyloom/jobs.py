@@ -8,8 +8,10 @@
 Inputs are folders, files or globs of headerless comma-separated text (``--format text``, the
 default) or Parquet line tables (``--format parquet``). Reports are unquoted lines; aggregate
 reports are sorted by their key's bytes and enrichment reports keep no particular order. An
-existing output or rejects folder is an error. Jobs with a ``--rejects`` location write the
-lines they set aside there as ``file,line_no,reason,line``.
+existing output or rejects folder is an error. Report jobs with a ``--rejects`` location write
+the lines they set aside there as ``file,line_no,reason,line``. The ingest and lookup-loading
+jobs write Parquet tables instead: the typed rows, and for ingest jobs the rejects with their
+reason.
 """
 
 from __future__ import annotations
@@ -91,6 +93,30 @@ JOBS: dict[str, ReportJob] = {
         lookups=["salaries", "designations"]),
     "enrich_store_state": ReportJob(
         retail.enrich_store_state, ["line", "state"], sep=",", lookups=["stores"]),
+    "employee_text_report": ReportJob(
+        employees.employee_text_report, ["value"], sep=",",
+        lookups=["salaries", "designations"]),
+}
+
+
+@dataclass(frozen=True)
+class TableJob:
+    """A job writing a typed Parquet table, and optionally the lines it set aside."""
+
+    build: Callable[[DataFrame], DataFrame]
+    rejects: Callable[[DataFrame], DataFrame] | None = None
+    numbered: bool = True
+
+
+TABLE_JOBS: dict[str, TableJob] = {
+    "ingest_quotes": TableJob(stocks.ingest_quotes, stocks.quote_rejects),
+    "ingest_stock_details": TableJob(stocks.ingest_stock_details, stocks.stock_detail_rejects),
+    "ingest_speed_readings": TableJob(speed.ingest_speed_readings, speed.speed_rejects),
+    "ingest_calls": TableJob(calls.ingest_calls, calls.call_rejects),
+    "ingest_pos": TableJob(retail.ingest_pos, retail.pos_rejects),
+    "load_salaries": TableJob(employees.load_salaries),
+    "load_designations": TableJob(employees.load_designations),
+    "load_store_master": TableJob(retail.load_store_master),
 }
 
 
@@ -100,10 +126,25 @@ def read_lines(spark: SparkSession, path: str, fmt: str, numbered: bool = False)
     return read_text_lines(spark, path, numbered=numbered)
 
 
+def run_table_job(spark: SparkSession, name: str, input_path: str, output: str,
+                  rejects: str | None = None, fmt: str = "text") -> None:
+    """Write the typed table of ``name`` to the new Parquet folder ``output`` and, for ingest
+    jobs, the lines set aside to ``rejects``. Lookup loaders fail before writing anything when
+    their input is empty or holds a short line."""
+    job = TABLE_JOBS[name]
+    lines = read_lines(spark, input_path, fmt, numbered=job.numbered)
+    job.build(lines).write.mode("errorifexists").parquet(output)
+    if rejects is not None and job.rejects is not None:
+        job.rejects(lines).write.mode("errorifexists").parquet(rejects)
+
+
 def run_job(spark: SparkSession, name: str, input_path: str, output: str,
             lookups: dict[str, str] | None = None, rejects: str | None = None,
             fmt: str = "text") -> None:
     """Run the job ``name`` from ``input_path`` into the new folder ``output``."""
+    if name in TABLE_JOBS:
+        run_table_job(spark, name, input_path, output, rejects, fmt)
+        return
     job = JOBS[name]
     main = read_lines(spark, input_path, fmt)
     # Lookups need line numbers: the last line of a key wins.
@@ -119,7 +160,7 @@ def run_job(spark: SparkSession, name: str, input_path: str, output: str,
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyloom.jobs", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted({**JOBS, **TABLE_JOBS}))
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--rejects")
@@ -130,7 +171,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     lookups = {k: getattr(args, k) for k in ("salaries", "designations", "stores")
                if getattr(args, k)}
-    missing = [k for k in JOBS[args.job].lookups if k not in lookups]
+    needed = JOBS[args.job].lookups if args.job in JOBS else []
+    missing = [k for k in needed if k not in lookups]
     if missing:
         parser.error(f"{args.job} needs --{' --'.join(missing)}")
     spark = build_session()

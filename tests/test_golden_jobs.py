@@ -172,3 +172,27 @@ def test_command_line(spark, scratch):
     _write(f"{scratch}/in", "part-0.txt", ["b a", "a"])
     main(["word_count", "--input", f"{scratch}/in", "--output", f"{scratch}/out"])
     assert _read(f"{scratch}/out") == ["a\t2", "b\t1"]
+
+
+def test_ingest_job_writes_typed_rows_and_rejects(spark, scratch):
+    _write(f"{scratch}/in", "part-0.txt", ["x,AAA,2016-03-04,x,x,x,x,100", "x,BAD,x", ""])
+    run_job(spark, "ingest_quotes", f"{scratch}/in", f"{scratch}/typed", rejects=f"{scratch}/rej")
+    typed = spark.read.parquet(f"{scratch}/typed").collect()
+    assert [(r["symbol"], str(r["trade_day"]), r["volume"], r["line_no"]) for r in typed] == [
+        ("AAA", "2016-03-04", 100, 1)]
+    rejects = sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(f"{scratch}/rej").collect())
+    assert rejects == [(2, "short"), (3, "short")]
+
+
+def test_lookup_loader_job_keeps_the_last_line(spark, scratch):
+    _write(f"{scratch}/in", "a.txt", ["7,40000", "8,1"])
+    _write(f"{scratch}/in", "b.txt", ["7,50000"])
+    run_job(spark, "load_salaries", f"{scratch}/in", f"{scratch}/out")
+    got = sorted((r["key"], r["salary"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("7", "50000"), ("8", "1")]
+
+
+def test_employee_text_report_job(spark, scratch):
+    out = _run(spark, scratch, "employee_text_report", ["3,Chen,extra", "01,Dara"],
+               salaries=["1,40000"], designations=["3,Manager"])
+    assert sorted(out) == ["01,Dara,null,null", "3,Chen,extra,null,Manager"]

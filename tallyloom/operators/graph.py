@@ -19,10 +19,15 @@ from tallyloom.session import shared_dir
 MAX_ROUNDS = 200
 
 
+def _orient(edges: DataFrame) -> DataFrame:
+    """Undirected edges as ``u < v``, self-loops dropped (duplicates kept)."""
+    return (edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+            .where(F.col("u") != F.col("v")))
+
+
 def _normalise(edges: DataFrame) -> DataFrame:
     """Distinct undirected edges ``u < v``, self-loops dropped."""
-    return (edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-            .where(F.col("u") != F.col("v")).distinct())
+    return _orient(edges).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -30,8 +35,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     mins = both.groupBy("u").agg(F.min("v").alias("m")).select(
         "u", F.least("u", "m").alias("m"))
     bigger = both.where(F.col("v") > F.col("u"))
-    return _normalise(bigger.join(mins, "u").select(F.col("v").alias("u"),
-                                                    F.col("m").alias("v")))
+    # Duplicate edges do not change any neighbourhood minimum, and small-star deduplicates its
+    # own output, so the large-star output skips a shuffle for distinct.
+    return _orient(bigger.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -117,3 +117,15 @@ def test_compaction_keeps_the_current_totals(spark, scratch):
     jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result)
     assert _rows(jobs.read_running_aggregate(spark, "word_count", result)) == _rows(
         word_jobs.word_count(lines_df(spark, rows)))
+
+
+def test_streaming_command_line(spark, scratch):
+    from tallyloom.streaming.cli import main
+
+    source, ckpt, result = _paths(scratch)
+    _drop(spark, source, 0, [("s/2016-02-01/p", 1, "11,Central,MH"), ("s/2016-02-01/p", 2, "12")])
+    main(["store_master_upsert", "--source", f"{source}/*", "--checkpoint", ckpt,
+          "--result", result, "--rejects", f"{scratch}/short"])
+    main(["store_master_upsert", "--compact", "--result", result])
+    got = _rows(jobs.read_running_aggregate(spark, "store_master_upsert", result))
+    assert got == [("11", "MH", "s/2016-02-01/p", 1)]

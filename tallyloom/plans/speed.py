@@ -17,7 +17,8 @@ READING_COLUMNS = ["file", "line_no", "vehicle_id", "speed", "reading_ts", "came
                    "loaded_at"]
 
 SPEED_LIMIT = 65
-QUANTILE_ACCURACY = 10_000
+# Rank error at most n / QUANTILE_ACCURACY: a tenth of the 1 % the report allows.
+QUANTILE_ACCURACY = 1_000
 
 
 def ingest_speed_readings(lines: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ from tallyloom.plans.records import parse_quotes, parse_stock_details
 QUOTE_COLUMNS = ["file", "line_no", "venue", "symbol", "trade_day", "volume", "loaded_at"]
 DETAIL_COLUMNS = ["file", "line_no", "stock_key", "volume", "loaded_at"]
 
-# Rank accuracy of the median sketch: the rank error is at most n / MEDIAN_ACCURACY.
-MEDIAN_ACCURACY = 10_000
+# Rank accuracy of the median sketch: the rank error is at most n / MEDIAN_ACCURACY, a tenth of
+# the 1 % the report allows, while each group's summary stays small.
+MEDIAN_ACCURACY = 1_000
 
 
 def ingest_quotes(lines: DataFrame) -> DataFrame:

@@ -43,7 +43,10 @@ def with_fields(df: DataFrame, line: str = "line", name: str = "_f",
 
 def field(fields: Column | str, position: int) -> Column:
     """Field ``position`` (from 0), or null when the line has fewer fields."""
-    return F.get(as_col(fields), position)
+    if isinstance(fields, str):
+        # One expression instead of three column calls: jobs name many fields.
+        return F.expr(f"get(`{fields}`, {int(position)})")
+    return F.get(fields, position)
 
 
 def project_positions(df: DataFrame, positions: dict[str, int], fields: str = "_f",
@@ -58,7 +61,9 @@ def project_positions(df: DataFrame, positions: dict[str, int], fields: str = "_
 
 def n_fields(fields: Column | str) -> Column:
     """Number of fields, as an int."""
-    return F.size(as_col(fields))
+    if isinstance(fields, str):
+        return F.expr(f"size(`{fields}`)")
+    return F.size(fields)
 
 
 def _regex_quote(sep: str) -> str:

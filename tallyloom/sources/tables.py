@@ -26,5 +26,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_line_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the line table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name)).select(*LINE_COLUMNS)
+    """Read the line table ``name`` stored as ``<root>/<name>.parquet``.
+
+    The schema is given, so planning does not open file footers to infer it.
+    """
+    return spark.read.schema(LINE_SCHEMA).parquet(table_path(root, name))

@@ -10,9 +10,8 @@ state keeps one row per key, spread over the state store's partitions.
 Running totals use Spark's streaming aggregation in update mode: the state store holds the
 totals and each micro-batch appends only the totals that changed to a change log, so its cost
 follows its own input rather than the size of the result. Reading takes each key's latest
-change. Ingestion jobs drop
-repeated ``(file, line_no)`` positions with streaming deduplication and append each batch's
-rows and rejects as a committed batch.
+change. Ingestion jobs drop repeated ``(file, line_no)`` positions with streaming
+deduplication and append each batch's rows and rejects as a committed batch.
 """
 
 from __future__ import annotations

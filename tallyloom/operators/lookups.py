@@ -88,6 +88,12 @@ def current_lookup(lines: DataFrame, spec: LookupSpec) -> DataFrame:
     return latest_by_key(usable, "key", [spec.value_name])
 
 
+def broadcast_if_few_keys(lookup: DataFrame, approx_keys: int | None,
+                          max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when its estimated key count is within ``max_rows``."""
+    return _maybe_broadcast(lookup, approx_keys, max_rows)
+
+
 def _maybe_broadcast(lookup: DataFrame, approx_keys: int | None, max_rows: int) -> DataFrame:
     # The key estimate has a few per cent of error; leave a margin before trusting it.
     if approx_keys is not None and approx_keys * 1.1 <= max_rows:

@@ -15,6 +15,7 @@ from tallyloom.functions.values import utc_date_of
 from tallyloom.operators.aggregates import sorted_values_by_key, sum_by_key
 from tallyloom.operators.lookups import (
     LookupSpec,
+    broadcast_if_few_keys,
     check_lookup,
     current_lookup,
     estimate_keys,
@@ -157,8 +158,7 @@ def unknown_store_rows(pos: DataFrame, master: DataFrame) -> DataFrame:
     known = lookup_fields(master, STORE_MASTER).where(
         F.col("n_fields") >= STORE_MASTER.min_fields).select(
         F.col("key").alias("_known")).distinct()
-    if estimate_keys(master, STORE_MASTER) * 1.1 <= 2_000_000:
-        known = F.broadcast(known)
+    known = broadcast_if_few_keys(known, estimate_keys(master, STORE_MASTER))
     rows = parse_roster(pos, "store_id")
     missing = rows.join(known, rows["store_id"] == known["_known"], "left_anti")
     return missing.select("file", "line_no", "line", "store_id")

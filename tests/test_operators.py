@@ -159,3 +159,21 @@ def test_lookup_multi_probes_each_lookup(spark):
     b = spark.createDataFrame([("2", "p"), ("3", "q")], "key string, b string")
     out = lookup_multi(main, [(a, ["a"], 2), (b, ["b"], 2)], "k")
     assert _rows(out, "k", "a", "b") == [("1", "x", None), ("2", "y", "p"), ("3", None, "q")]
+
+
+def test_lookup_beyond_the_broadcast_limit_uses_a_shuffle_join_with_the_same_rows(spark):
+    # A hot key holds a third of the main rows, as a flagship store might.
+    main = spark.createDataFrame([("11" if i % 3 == 0 else str(12 + i % 7), i) for i in range(300)],
+                                 "k string, i long")
+    side = lines_df(spark, [("m", n, f"{11 + n},Store{n},S{n % 4}") for n in range(8)])
+    spec = LookupSpec("stores", "state", value_pos=2, min_fields=3)
+    broadcast = lookup_left(main, current_lookup(side, spec), "k", ["state"], approx_keys=8)
+    shuffled = lookup_left(main, current_lookup(side, spec), "k", ["state"], approx_keys=8,
+                           max_broadcast_rows=0)
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().optimizedPlan().toString()
+
+    # Past the limit no broadcast is forced; Spark may still broadcast a side it has measured.
+    assert hinted(broadcast) and not hinted(shuffled)
+    assert _rows(shuffled, "i", "state") == _rows(broadcast, "i", "state")
+    assert shuffled.count() == main.count()

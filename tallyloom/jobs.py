@@ -1,10 +1,13 @@
 """Command-line jobs: text (or line-table) input locations in, a delimited text report out.
 
-    spark-submit -m tallyloom.jobs word_count --input corpus/ --output report/
-    spark-submit -m tallyloom.jobs heavy_callers --input calls/ --output heavy/ --rejects bad/
-    spark-submit -m tallyloom.jobs enrich_employees --input roster/ \\
+    python -m tallyloom.jobs word_count --input corpus/ --output report/
+    python -m tallyloom.jobs heavy_callers --input calls/ --output heavy/ --rejects bad/
+    python -m tallyloom.jobs enrich_employees --input roster/ \\
         --salaries salary.txt --designations desig.txt --output enriched/
 
+On a cluster, ship the package and submit this file:
+``spark-submit --py-files tallyloom.zip tallyloom/jobs.py word_count --input ... --output ...``.
+
 Inputs are folders, files or globs of headerless comma-separated text (``--format text``, the
 default) or Parquet line tables (``--format parquet``). Reports are unquoted lines; aggregate
 reports are sorted by their key's bytes and enrichment reports keep no particular order. An

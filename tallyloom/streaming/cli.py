@@ -1,14 +1,15 @@
 """Command line for the streaming jobs: process what has arrived, then stop.
 
-    spark-submit -m tallyloom.streaming.cli heavy_callers --source /in/calls \\
+    python -m tallyloom.streaming.cli heavy_callers --source /in/calls \\
         --checkpoint /ckpt/heavy --result /out/heavy
-    spark-submit -m tallyloom.streaming.cli salary_upsert --source /in/salary \\
+    python -m tallyloom.streaming.cli salary_upsert --source /in/salary \\
         --checkpoint /ckpt/salary --result /out/salary --rejects /out/salary_short
-    spark-submit -m tallyloom.streaming.cli ingest_pos --source /in/pos \\
+    python -m tallyloom.streaming.cli ingest_pos --source /in/pos \\
         --checkpoint /ckpt/pos --result /out/sales --rejects /out/sales_rejected
-    spark-submit -m tallyloom.streaming.cli heavy_callers --compact --result /out/heavy
+    python -m tallyloom.streaming.cli heavy_callers --compact --result /out/heavy
 
-Run it on a schedule: each run takes only the files that arrived since the last one. Keep the
+On a cluster, submit this file with ``spark-submit --py-files tallyloom.zip``. Run it on a
+schedule: each run takes only the files that arrived since the last one. Keep the
 same checkpoint folder for a job; a new folder starts it from the beginning.
 """
 

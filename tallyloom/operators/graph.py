@@ -55,13 +55,20 @@ def _settle(edges: DataFrame, checkpoint: bool) -> DataFrame:
     return edges.checkpoint() if checkpoint else edges.cache()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge sets are equal, in one job."""
-    left = a.withColumn("_in_a", F.lit(True))
-    right = b.withColumn("_in_b", F.lit(True))
-    diff = left.join(right, ["u", "v"], "full_outer").where(
-        F.col("_in_a").isNull() | F.col("_in_b").isNull())
-    return diff.isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every component is a star around its smallest node, in one job.
+
+    That holds exactly when no node is both a centre (``u``) and a leaf (``v``) and no leaf has
+    two centres, which is also exactly when another round would change nothing. The per-node
+    counts are partial aggregates, so a centre with a huge star costs one row per task.
+    """
+    roles = edges.select(F.col("u").alias("node"), F.lit(1).alias("centre"),
+                         F.lit(0).alias("leaf")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("centre"), F.lit(1).alias("leaf")))
+    per_node = roles.groupBy("node").agg(F.max("centre").alias("centre"),
+                                         F.sum("leaf").alias("leaf"))
+    broken = (F.col("leaf") > 1) | ((F.col("centre") == 1) & (F.col("leaf") > 0))
+    return per_node.where(broken).isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, checkpoint: bool = True,
@@ -79,12 +86,11 @@ def connected_components(edges: DataFrame, src: str, dst: str, checkpoint: bool
         pairs.select(F.col("v").alias("node"))).distinct()
     current = _settle(_normalise(pairs), checkpoint)
     for _ in range(max_rounds):
+        if _is_star_forest(current):
+            break
         nxt = _settle(_small_star(_large_star(current)), checkpoint)
-        unchanged = _same_edges(nxt, current)
         current.unpersist()
         current = nxt
-        if unchanged:
-            break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At the fixed point every edge joins a component's smallest node u to one member v.

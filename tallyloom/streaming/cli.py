@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--result", required=True)
     parser.add_argument("--rejects")
     parser.add_argument("--files-per-batch", type=int, default=jobs.FILES_PER_BATCH)
+    parser.add_argument("--format", choices=["parquet", "text"], default="parquet",
+                        help="line tables (default) or plain text files, for running totals")
     parser.add_argument("--compact", action="store_true",
                         help="fold a running job's change log into a snapshot and stop")
     args = parser.parse_args(argv)
@@ -47,6 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     needs_rejects = args.job in UPSERTS or args.job in INGESTS
     if needs_rejects and not args.rejects:
         parser.error(f"{args.job} needs --rejects")
+    if args.format == "text" and needs_rejects:
+        parser.error(f"{args.job} orders or deduplicates by line position and needs line tables")
     spark = build_session()
     if args.job in INGESTS:
         jobs.run_incremental_ingest(spark, INGESTS[args.job], args.source, args.checkpoint,
@@ -56,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
                                args.rejects, args.files_per_batch)
     else:
         jobs.run_running_aggregate(spark, args.job, args.source, args.checkpoint, args.result,
-                                   args.files_per_batch)
+                                   args.files_per_batch, args.format)
 
 
 if __name__ == "__main__":

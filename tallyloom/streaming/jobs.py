@@ -36,11 +36,20 @@ FILES_PER_BATCH = 1
 
 
 def read_line_stream(spark: SparkSession, source: str,
-                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of line-table rows from Parquet files arriving under ``source``."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+                     files_per_batch: int = FILES_PER_BATCH, fmt: str = "parquet") -> DataFrame:
+    """A stream of line-table rows from files arriving under ``source``.
+
+    ``fmt="parquet"`` reads line tables. ``fmt="text"`` reads plain text files, one row per
+    ``\n``-terminated line with its file path; a stream has no line numbers, so ``line_no`` and
+    ``loaded_at`` are null, which suits the running totals but not the jobs that order or
+    deduplicate by position.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "text":
+        return reader.option("lineSep", "\n").text(source).select(
+            F.col("_metadata.file_path").alias("file"), F.lit(None).cast("long").alias("line_no"),
+            F.col("value").alias("line"), F.lit(None).cast("timestamp").alias("loaded_at"))
+    return reader.schema(LINE_SCHEMA).parquet(source)
 
 
 @dataclass(frozen=True)
@@ -61,7 +70,7 @@ class RunningAggregate:
 
 
 def _run_changelog(spark: SparkSession, source: str, checkpoint: str, result: str,
-                   job: RunningAggregate, files_per_batch: int) -> None:
+                   job: RunningAggregate, files_per_batch: int, fmt: str = "parquet") -> None:
     """Run ``job`` in update mode: each micro-batch appends only the keys whose totals changed,
     so a batch costs its own changes rather than the whole result."""
     log = ChangeLog(result, job.flat_schema, job.keys)
@@ -69,7 +78,7 @@ def _run_changelog(spark: SparkSession, source: str, checkpoint: str, result: st
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         log.write(job.flat(batch), batch_id)
 
-    query = (job.state(read_line_stream(spark, source, files_per_batch))
+    query = (job.state(read_line_stream(spark, source, files_per_batch, fmt))
              .writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(append_changes)
@@ -187,9 +196,15 @@ RUNNING = {
 
 
 def run_running_aggregate(spark: SparkSession, job: str, source: str, checkpoint: str,
-                          result: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Bring the result of the running job ``job`` (a key of ``RUNNING``) up to date."""
-    _run_changelog(spark, source, checkpoint, result, RUNNING[job], files_per_batch)
+                          result: str, files_per_batch: int = FILES_PER_BATCH,
+                          fmt: str = "parquet") -> None:
+    """Bring the result of the running job ``job`` (a key of ``RUNNING``) up to date.
+
+    The lookup upserts order lines by position, so they need line tables (``fmt="parquet"``).
+    """
+    if fmt == "text" and job in ("salary_upsert", "store_master_upsert"):
+        raise ValueError(f"{job} orders lines by position and needs line tables as input")
+    _run_changelog(spark, source, checkpoint, result, RUNNING[job], files_per_batch, fmt)
 
 
 def read_running_aggregate(spark: SparkSession, job: str, result: str) -> DataFrame:

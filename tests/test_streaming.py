@@ -129,3 +129,17 @@ def test_streaming_command_line(spark, scratch):
     main(["store_master_upsert", "--compact", "--result", result])
     got = _rows(jobs.read_running_aggregate(spark, "store_master_upsert", result))
     assert got == [("11", "MH", "s/2016-02-01/p", 1)]
+
+
+def test_running_totals_from_arriving_text_files(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w") as fh:
+        fh.write("to be\nor not\n")
+    ckpt, result = f"{scratch}/ckpt", f"{scratch}/result"
+    jobs.run_running_aggregate(spark, "word_count", f"{scratch}/in", ckpt, result, fmt="text")
+    with open(f"{scratch}/in/b.txt", "w") as fh:
+        fh.write("to\tbe\r\n")
+    jobs.run_running_aggregate(spark, "word_count", f"{scratch}/in", ckpt, result, fmt="text")
+    got = dict(_rows(jobs.read_running_aggregate(spark, "word_count", result)))
+    # A carriage return separates tokens, so "be\r" counts as "be".
+    assert got == {"to": 2, "be": 2, "or": 1, "not": 1}

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC session time, adaptive execution with skew handling, and a
 # broadcast threshold that only applies to sides whose size Spark has measured.
 DEFAULT_CONF = {
+    # ANSI arithmetic: a 64-bit sum that overflows fails the job instead of wrapping around.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

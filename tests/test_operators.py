@@ -177,3 +177,11 @@ def test_lookup_beyond_the_broadcast_limit_uses_a_shuffle_join_with_the_same_row
     assert hinted(broadcast) and not hinted(shuffled)
     assert _rows(shuffled, "i", "state") == _rows(broadcast, "i", "state")
     assert shuffled.count() == main.count()
+
+
+def test_64_bit_sum_overflow_fails_instead_of_wrapping(spark):
+    from tallyloom.operators.aggregates import sum_by_key
+
+    df = spark.createDataFrame([("k", 2**62), ("k", 2**62), ("k", 2**62)], "k string, v long")
+    with pytest.raises(Exception, match="(?i)overflow"):
+        sum_by_key(df, "k", "v", "total").collect()

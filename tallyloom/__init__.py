@@ -12,6 +12,8 @@ Layout:
 * ``plans``      the jobs themselves, one module per kind of record
 * ``streaming``  the same jobs kept up to date as lines arrive
 * ``catalog``    every job bound to a folder of line tables by name
+* ``jobs``       command-line jobs: input locations in, text reports or typed tables out
+* ``session``    a session configured for the jobs, and the shared checkpoint folder
 """
 
 __version__ = "0.1.0"

@@ -8,7 +8,7 @@ Layout:
 
 * ``functions``  column expressions: field splitting, strict value parsing, tokens, rendering
 * ``sources``    readers for line tables and text folders, and text report sinks
-* ``operators``  table operators: validation, keyed aggregates, lookups, sketches, graphs
+* ``operators``  table operators: validation, filters, keyed aggregates, lookups, graphs
 * ``plans``      the jobs themselves, one module per kind of record
 * ``streaming``  the same jobs kept up to date as lines arrive
 * ``catalog``    every job bound to a folder of line tables by name

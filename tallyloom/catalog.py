@@ -100,6 +100,10 @@ def stock_volume_summary(spark: SparkSession, root: str) -> DataFrame:
     return stocks.stock_volume_summary(_t(spark, root, "quote_lines"))
 
 
+def stock_price_range(spark: SparkSession, root: str) -> DataFrame:
+    return stocks.stock_price_range(_t(spark, root, "quote_lines"))
+
+
 def symbol_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return stocks.symbol_daily_volume(_t(spark, root, "quote_lines"))
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.values import file_day
+from tallyloom.functions.fields import field, n_fields, with_fields
+from tallyloom.functions.values import file_day, price_decimal, strict_long
 from tallyloom.operators.aggregates import (
     int_mean,
     int_mean_by_key,
@@ -88,6 +89,25 @@ def stock_volume_summary(quotes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_quotes"))
 
 
+def stock_price_range(quotes: DataFrame) -> DataFrame:
+    """``symbol, n_quotes, max_high, min_low, avg_close`` over valid quote rows.
+
+    High, low and close are fields 4, 5 and 6, each read with the price rule (1 to 10 digits,
+    at most two decimals); a row counts toward a measure only where that field is a price.
+    ``avg_close`` is the exact decimal mean, rounded half up to six places.
+    """
+    valid = with_fields(quotes.select("line")).withColumn(
+        "volume", strict_long(field("_f", 7))).where(
+        (n_fields("_f") >= 8) & F.col("volume").isNotNull())
+    priced = valid.select(field("_f", 1).alias("symbol"),
+                          price_decimal(field("_f", 4)).alias("high"),
+                          price_decimal(field("_f", 5)).alias("low"),
+                          price_decimal(field("_f", 6)).alias("close"))
+    return priced.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_quotes"), F.max("high").alias("max_high"),
+        F.min("low").alias("min_low"), F.avg("close").alias("avg_close"))
+
+
 def symbol_daily_volume(quotes: DataFrame) -> DataFrame:
     """``symbol, trade_day, total_volume, n_quotes``; a null trade day is its own group.
 

@@ -47,3 +47,23 @@ def test_lookups_do_not_shuffle_the_main_input(spark, root, name):
 def test_scan_reads_only_the_line_column(spark, root):
     plan = _plan(catalog.word_count(spark, root))
     assert "ReadSchema: struct<line:string>" in plan
+
+
+BATCH_JOBS = sorted(n for n, f in vars(catalog).items()
+                    if callable(f) and getattr(f, "__module__", "") == "tallyloom.catalog"
+                    and not n.startswith("_"))
+
+
+def test_no_job_evaluates_python_per_row(spark, root):
+    for name in BATCH_JOBS:
+        plan = _plan(getattr(catalog, name)(spark, root))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        assert "PythonUDF" not in plan and "MapInPandas" not in plan, name
+
+
+@pytest.mark.parametrize("name", ["caller_peak_hours", "store_returns", "stock_price_range",
+                                  "word_count_by_collection"])
+def test_added_aggregates_shuffle_once(spark, root, name):
+    plan = _plan(getattr(catalog, name)(spark, root))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_" in plan

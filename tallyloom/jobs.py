@@ -53,6 +53,8 @@ class ReportJob:
     lookups: list[str] = field(default_factory=list)
     # Columns printed as 32-bit floats, as the legacy reports printed them.
     as_float: tuple[str, ...] = ()
+    # A check run on the inputs before anything is written; it raises to stop the job.
+    precheck: Callable[..., None] | None = None
 
     def printed(self) -> list:
         return [F.col(c).cast("float") if c in self.as_float else c for c in self.columns]
@@ -95,7 +97,8 @@ JOBS: dict[str, ReportJob] = {
         employees.enrich_employees, ["line", "salary", "designation"], sep=",",
         lookups=["salaries", "designations"]),
     "enrich_store_state": ReportJob(
-        retail.enrich_store_state, ["line", "state"], sep=",", lookups=["stores"]),
+        retail.enrich_store_state, ["line", "state"], sep=",", lookups=["stores"],
+        precheck=retail.check_known_stores),
     "employee_text_report": ReportJob(
         employees.employee_text_report, ["value"], sep=",",
         lookups=["salaries", "designations"]),
@@ -152,8 +155,8 @@ def run_job(spark: SparkSession, name: str, input_path: str, output: str,
     main = read_lines(spark, input_path, fmt)
     # Lookups need line numbers: the last line of a key wins.
     sides = [read_lines(spark, (lookups or {})[k], fmt, numbered=True) for k in job.lookups]
-    if name == "enrich_store_state":
-        retail.check_known_stores(main, sides[0])
+    if job.precheck is not None:
+        job.precheck(main, *sides)
     report = job.build(main, *sides)
     write_report(report, output, cols=job.printed(), sep=job.sep, order_by=job.order_by)
     if rejects is not None and job.rejects is not None:

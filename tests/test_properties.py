@@ -5,12 +5,15 @@ Every string here is made up for the test.
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import warnings
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tallyloom.functions import split_fields, strict_long, tokens
+from tallyloom.functions import java_float, split_fields, strict_long, tokens
 
 ALPHABET = [",", ",", "a", "7", " ", "\t", "\r", "\f", "\u000b", "é", "\U0001f600", "-",
             "+", "0"]
@@ -53,3 +56,36 @@ def test_parsers_match_their_models(spark):
         assert row["f"] == split_model(row["v"]), repr(row["v"])
         assert row["t"] == tokens_model(row["v"]), repr(row["v"])
         assert row["n"] == long_model(row["v"]), repr(row["v"])
+
+
+JAVA_FLOAT = re.compile(
+    r"[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)")
+
+
+def float_model(text: str):
+    """Java's float syntax, control characters and spaces trimmed, rounded to 32 bits."""
+    core = text.strip("".join(chr(c) for c in range(0x21)))
+    if JAVA_FLOAT.fullmatch(core) is None:
+        return None
+    number = core.rstrip("fFdD") if core[-1:] in "fFdD" and "Infinity" not in core else core
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", RuntimeWarning)  # too large for 32 bits is infinity
+        return float(np.float32(float(number)))
+
+
+def test_float_parser_matches_its_model(spark):
+    rng = random.Random(5)
+    pieces = ["6", "5", ".", "0", "1", "e", "E", "-", "+", "f", "d", " ", "\t", "x", "NaN",
+              "Infinity", "inf"]
+    values = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 6))) for _ in range(800)]
+    values += ["65.000001", "65.00000001", "65.1", " 80", "70f", "1e2", "0x41", "-NaN"]
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(
+        "v", java_float(F.col("v")).alias("x")).collect()
+    for row in got:
+        want = float_model(row["v"])
+        if want is None or row["x"] is None:
+            assert want is None and row["x"] is None, repr(row["v"])
+        elif math.isnan(want):
+            assert math.isnan(row["x"]), repr(row["v"])
+        else:
+            assert row["x"] == want, repr(row["v"])

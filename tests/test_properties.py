@@ -5,6 +5,7 @@ Every string here is made up for the test.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 import re
@@ -13,7 +14,7 @@ import warnings
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallyloom.functions import java_float, split_fields, strict_long, tokens
+from tallyloom.functions import java_float, split_fields, strict_long, strict_timestamp, tokens
 
 ALPHABET = [",", ",", "a", "7", " ", "\t", "\r", "\f", "\u000b", "é", "\U0001f600", "-",
             "+", "0"]
@@ -89,3 +90,31 @@ def test_float_parser_matches_its_model(spark):
             assert math.isnan(row["x"]), repr(row["v"])
         else:
             assert row["x"] == want, repr(row["v"])
+
+
+def time_model(text: str):
+    """Seconds since the epoch for an exact ``yyyy-MM-dd HH:mm:ss`` real UTC time, else None."""
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text) is None:
+        return None
+    try:
+        when = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.UTC)
+    except ValueError:
+        return None
+    return int(when.timestamp())
+
+
+def test_time_parser_matches_its_model(spark):
+    rng = random.Random(9)
+
+    def part(width, top):
+        n = rng.randint(0, top)
+        return str(n).zfill(width) if rng.random() < 0.9 else str(n)
+
+    values = [f"{rng.choice(['2016', '2015', '2000', '1900'])}-{part(2, 13)}-{part(2, 32)}"
+              f"{rng.choice([' ', ' ', 'T'])}{part(2, 24)}:{part(2, 60)}:{part(2, 60)}"
+              for _ in range(800)]
+    values += ["2016-02-29 23:59:59", "2015-02-29 00:00:00", "2016-02-30 10:00:00", ""]
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(
+        "v", F.unix_seconds(strict_timestamp(F.col("v"))).alias("s")).collect()
+    for row in got:
+        assert row["s"] == time_model(row["v"]), repr(row["v"])

@@ -10,11 +10,19 @@ import math
 import random
 import re
 import warnings
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallyloom.functions import java_float, split_fields, strict_long, strict_timestamp, tokens
+from tallyloom.functions import (
+    java_float,
+    price_decimal,
+    split_fields,
+    strict_long,
+    strict_timestamp,
+    tokens,
+)
 
 ALPHABET = [",", ",", "a", "7", " ", "\t", "\r", "\f", "\u000b", "é", "\U0001f600", "-",
             "+", "0"]
@@ -118,3 +126,20 @@ def test_time_parser_matches_its_model(spark):
         "v", F.unix_seconds(strict_timestamp(F.col("v"))).alias("s")).collect()
     for row in got:
         assert row["s"] == time_model(row["v"]), repr(row["v"])
+
+
+def price_model(text: str):
+    if re.fullmatch(r"[+-]?[0-9]{1,10}(\.[0-9]{1,2})?", text) is None:
+        return None
+    return Decimal(text).quantize(Decimal("0.01"))
+
+
+def test_price_parser_matches_its_model(spark):
+    rng = random.Random(21)
+    pieces = ["1", "2", "0", "9", ".", ",", "$", "-", "+", " ", "5"]
+    values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 14))) for _ in range(800)]
+    values += ["9999999999.99", "12345678901", "1.005", "5.", ".5", "$12.50"]
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(
+        "v", price_decimal(F.col("v")).alias("p")).collect()
+    for row in got:
+        assert row["p"] == price_model(row["v"]), repr(row["v"])

@@ -1,12 +1,15 @@
 """Connected components of an undirected graph, as alternating large-star and small-star rounds.
 
-The method (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014) rewires
-edges toward the smallest node of each neighbourhood until every component is a star around
-its smallest node; it needs O(log^2 n) rounds of grouping and joining. Each round's edge set is
-checkpointed to the shared checkpoint folder, so lineage stays short and a lost executor costs
-one round. Neighbourhood minima are partial aggregates, so a node with a huge degree (such as a
-call centre) is reduced before the shuffle; the join that spreads the minimum back to its edges
-is left to adaptive execution, which splits skewed partitions.
+The method (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, ACM SoCC 2014) rewires edges
+toward the smallest node of each neighbourhood until every component is a star around its
+smallest node, which takes O(log^2 n) rounds of grouping and joining. Each round's edges are
+written to the shared checkpoint folder, so lineage stays short and a lost executor costs one
+round.
+
+A node with a huge degree, such as a call centre, is reduced by partial aggregation before its
+neighbourhood minimum is shuffled. The minima are written out before they are joined back to the
+edges: adaptive execution splits a skewed join only when both of its sides come straight from a
+shuffle, which an aggregate does not.
 """
 
 from __future__ import annotations
@@ -14,9 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import shared_dir
-
-MAX_ROUNDS = 200
+from tallyloom.session import stored
 
 
 def _orient(edges: DataFrame) -> DataFrame:
@@ -25,15 +26,10 @@ def _orient(edges: DataFrame) -> DataFrame:
             .where(F.col("u") != F.col("v")))
 
 
-def _normalise(edges: DataFrame) -> DataFrame:
-    """Distinct undirected edges ``u < v``, self-loops dropped."""
-    return _orient(edges).distinct()
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = both.groupBy("u").agg(F.min("v").alias("m")).select(
-        "u", F.least("u", "m").alias("m"))
+    mins = stored(both.groupBy("u").agg(F.min("v").alias("m")).select(
+        "u", F.least("u", "m").alias("m")), "neighbourhoods")
     bigger = both.where(F.col("v") > F.col("u"))
     # Duplicate edges do not change any neighbourhood minimum, and small-star deduplicates its
     # own output, so the large-star output skips a shuffle for distinct.
@@ -42,17 +38,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Group every edge under its larger end; the smaller ends are that node's lower neighbours.
-    lower = edges.select(F.col("v").alias("x"), F.col("u").alias("y"))
-    mins = lower.groupBy("x").agg(F.min("y").alias("m"))
+    lower = stored(edges.select(F.col("v").alias("x"), F.col("u").alias("y")), "edges")
+    mins = stored(lower.groupBy("x").agg(F.min("y").alias("m")), "neighbourhoods")
     rewired = lower.join(mins, "x").select(F.col("y").alias("u"), F.col("m").alias("v"))
     centres = mins.select(F.col("x").alias("u"), F.col("m").alias("v"))
-    return _normalise(rewired.unionByName(centres))
-
-
-def _settle(edges: DataFrame, checkpoint: bool) -> DataFrame:
-    """Materialise one round's edges: an eager reliable checkpoint computes them once, writes
-    them to the shared folder and cuts the lineage; without checkpointing they are cached."""
-    return edges.checkpoint() if checkpoint else edges.cache()
+    return _orient(rewired.unionByName(centres)).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -71,31 +61,27 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return per_node.where(broken).isEmpty()
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, checkpoint: bool = True,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, component, component_size`` for every node named by ``edges``.
+def component_labels(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``node, component`` for every node named by ``edges``, self-links included.
 
     ``component`` is the smallest node of the node's connected group in the column's ordering
-    (bytes for strings); ``component_size`` counts the group's distinct nodes.
+    (bytes for strings). Edges with a null end are left out.
     """
-    spark = edges.sparkSession
-    if checkpoint:
-        shared_dir(spark)
-    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    nodes = pairs.select(F.col("u").alias("node")).unionByName(
-        pairs.select(F.col("v").alias("node"))).distinct()
-    current = _settle(_normalise(pairs), checkpoint)
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
-        nxt = _settle(_small_star(_large_star(current)), checkpoint)
-        current.unpersist()
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    pairs = stored(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+                   .where(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct(), "pairs")
+    current = stored(_orient(pairs).distinct(), "edges")
+    while not _is_star_forest(current):
+        current = stored(_small_star(_large_star(current)), "edges")
     # At the fixed point every edge joins a component's smallest node u to one member v.
+    nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     leaves = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
-    labels = nodes.join(leaves, "node", "left").select(
+    return nodes.join(leaves, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """:func:`component_labels` with ``component_size``, the group's number of distinct nodes."""
+    labels = stored(component_labels(edges, src, dst), "labels")
+    sizes = stored(labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")),
+                   "sizes")
     return labels.join(sizes, "component").select("node", "component", "component_size")

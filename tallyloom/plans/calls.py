@@ -142,10 +142,10 @@ def call_links(lines: DataFrame) -> DataFrame:
     return parsed.where((F.length("src") > 0) & (F.length("dst") > 0))
 
 
-def call_graph_components(lines: DataFrame, checkpoint: bool = True) -> DataFrame:
+def call_graph_components(lines: DataFrame) -> DataFrame:
     """``number, component, component_size`` over the undirected call graph.
 
     ``component`` is the smallest number (by bytes) connected to ``number`` by a chain of calls.
     """
-    return connected_components(call_links(lines), "src", "dst", checkpoint=checkpoint).select(
+    return connected_components(call_links(lines), "src", "dst").select(
         F.col("node").alias("number"), "component", "component_size")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew handling, and a
 # broadcast threshold that only applies to sides whose size Spark has measured.
@@ -88,3 +88,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the shared folder for one run's intermediate output."""
     return f"{shared_dir(spark).rstrip('/')}/tallyloom-{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder, and read from there.
+
+    This cuts its lineage: a lost executor costs a read of the stored rows, not the work behind
+    them.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.llm.contamination import contaminated
 from tallyloom.llm.near_duplicates import near_duplicates
+from tallyloom.llm.quality_rules import quality_verdicts
 from tallyloom.sources.tables import table_path
 
 
@@ -15,3 +17,13 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by a Jaccard similarity of 0.85 on three-word shingles."""
     return near_duplicates(_table(spark, root, "documents"), shingle_words=3, percent=85)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measurements, failed rules and verdict of every document."""
+    return quality_verdicts(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found inside documents."""
+    return contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm.contamination import contaminated
+from tallyloom.llm.mixing import mix_plan
 from tallyloom.llm.near_duplicates import near_duplicates
 from tallyloom.llm.quality_rules import quality_verdicts
 from tallyloom.sources.tables import table_path
@@ -27,3 +28,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found inside documents."""
     return contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of all documents takes from each of them."""
+    return mix_plan(_table(spark, root, "documents"))

@@ -191,3 +191,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return linked.unionByName(alone).select(
         "doc_id", F.col("n").alias("n_shingles"), "component_id",
         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` kept by :func:`near_duplicates`, with all their columns.
+
+    Rows that repeat an id stay or go together; they stay if one of them is kept.
+    """
+    verdicts = near_duplicates(docs, shingle_words, percent).groupBy("doc_id").agg(
+        F.bool_or("kept").alias("kept"))
+    dropped = stored(verdicts.where("NOT kept").select(F.col("doc_id").alias("_dropped")),
+                     "dropped")
+    return docs.join(broadcast_if_small(dropped, MAX_BROADCAST_CLASSES),
+                     F.col("doc_id") == F.col("_dropped"), "left_anti")

@@ -8,6 +8,7 @@ from tallyloom.llm.contamination import contaminated
 from tallyloom.llm.mixing import mix_plan
 from tallyloom.llm.near_duplicates import near_duplicates
 from tallyloom.llm.quality_rules import quality_verdicts
+from tallyloom.llm.secret_scan import secret_spans
 from tallyloom.sources.tables import table_path
 
 
@@ -33,3 +34,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all documents takes from each of them."""
     return mix_plan(_table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets found in every document, by pattern and by the trained network."""
+    return secret_spans(_table(spark, root, "documents"))

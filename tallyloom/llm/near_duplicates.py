@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.words import mix, shingles, slices, word_hashes
+from tallyloom.llm.words import limit_batches, mix, shingles, slices, word_hashes
 from tallyloom.operators.graph import component_labels
 from tallyloom.operators.lookups import broadcast_if_small
 from tallyloom.session import stored
@@ -171,6 +171,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     linked with nothing. Rows that repeat an id share its component when their texts are equal,
     and a row without an id keeps a null ``component_id`` and is kept. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sketch = stored(texts.mapInArrow(

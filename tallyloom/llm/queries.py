@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm.contamination import contaminated
+from tallyloom.llm.language_model import language_scores
 from tallyloom.llm.mixing import mix_plan
 from tallyloom.llm.near_duplicates import near_duplicates
 from tallyloom.llm.quality_rules import quality_verdicts
@@ -39,3 +40,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets found in every document, by pattern and by the trained network."""
     return secret_spans(_table(spark, root, "documents"))
+
+
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a language model of most of them."""
+    return language_scores(_table(spark, root, "documents"))

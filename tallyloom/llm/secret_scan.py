@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.words import limit_batches
+
 ASSIGN = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
                     r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -250,6 +252,7 @@ def secret_spans(docs: DataFrame, network: CharNetwork | None = None) -> DataFra
     network is trained on the documents themselves unless one is given. A null text counts as an
     empty one, repeated rows are each scanned, and other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     network = network or train_network(labelled_findings(docs))
     return docs.select("doc_id", _scanner(network)("text").alias("found")).select(
         "doc_id", "found.*")
@@ -257,6 +260,7 @@ def secret_spans(docs: DataFrame, network: CharNetwork | None = None) -> DataFra
 
 def mask_secrets(docs: DataFrame, network: CharNetwork | None = None) -> DataFrame:
     """``docs`` with every character of a found secret replaced by ``*``; all rows stay."""
+    limit_batches(docs.sparkSession)
     network = network or train_network(labelled_findings(docs))
 
     @F.pandas_udf("string")

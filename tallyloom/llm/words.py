@@ -15,15 +15,29 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Bytes of text handled at a time.
 PIECE = 1 << 20
 
+# Bytes of an Arrow batch on its way to Python, and the setting's own default.
+BATCH, DEFAULT_BATCH = "8m", "67108864b"
+_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _GAPS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches of long texts small, unless the session has its own limit.
+
+    Each task holds a few copies of a batch, in the JVM and in Python.
+    """
+    if spark.conf.get(_BATCH_KEY) == DEFAULT_BATCH:
+        spark.conf.set(_BATCH_KEY, BATCH)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A fixed bijection that scrambles 64-bit integers."""
     x = values.astype(np.uint64)

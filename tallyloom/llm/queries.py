@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm.contamination import contaminated
 from tallyloom.llm.language_model import language_scores
+from tallyloom.llm.license_scan import license_notices
 from tallyloom.llm.mixing import mix_plan
 from tallyloom.llm.near_duplicates import near_duplicates
 from tallyloom.llm.quality_rules import quality_verdicts
+from tallyloom.llm.repeated_passages import repeated_passages
 from tallyloom.llm.secret_scan import secret_spans
+from tallyloom.llm.toxicity import toxicity
 from tallyloom.sources.tables import table_path
 
 
@@ -45,3 +48,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a language model of most of them."""
     return language_scores(_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones."""
+    return toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in all documents."""
+    return license_notices(_table(spark, root, "documents"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that repeat across documents."""
+    return repeated_passages(_table(spark, root, "documents"))

@@ -51,7 +51,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 _LOWER = np.arange(256)
 _LOWER[ord("A"):ord("Z") + 1] += 32
-_BYTE_CODES = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+BYTE_CODES = mix(_LOWER.astype(np.uint64) + np.uint64(1))
 
 
 @lru_cache(maxsize=2)
@@ -72,7 +72,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
-           most: int = 4 * PIECE) -> Iterator[pa.RecordBatch]:
+           most: int = 2 * PIECE) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches holding at most ``most`` bytes of text or one row."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(text))
@@ -107,7 +107,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         low, size = starts[at], ends[end - 1] - starts[at]
         up, down = _powers(max(PIECE, 1 << int(size).bit_length()))
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data[low:low + size]] * up[:size], out=sums[1:])
+        np.cumsum(BYTE_CODES[data[low:low + size]] * up[:size], out=sums[1:])
         first = starts[at:end] - low
         out[at:end] = (sums[ends[at:end] - low] - sums[first]) * down[first]
         at = end

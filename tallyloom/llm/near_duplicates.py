@@ -119,7 +119,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links ``a, b`` between classes, enough of them to connect every component."""
-    spread = classes.select("key", F.explode("buckets").alias("bucket"))
+    spread = classes.select("key", F.posexplode("buckets").alias("band", "bucket"))
     shared_buckets = spread.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(spread.join(shared_buckets, "bucket"), "buckets")
     wanted = stored(members.select("key").distinct().join(classes, "key")
@@ -149,15 +149,20 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
 
     parts = component_labels(links, "a", "b").withColumnRenamed("node", "key")
     members = members.join(parts, "key", "left").select(
-        "bucket", "key", "n", "common", F.coalesce("component", "key").alias("part"))
+        "bucket", "band", "key", "n", "common", F.coalesce("component", "key").alias("part"))
     split = (members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low < high").select("bucket"))
-    open_members = stored(members.join(split, "bucket"), "open")
+    open_members = stored(members.join(split, "bucket").join(
+        classes.select("key", "buckets"), "key"), "open")
     other = open_members.select("bucket", F.col("key").alias("b"), F.col("n").alias("m"),
-                                F.col("common").alias("common_b"), F.col("part").alias("part_b"))
+                                F.col("common").alias("common_b"), F.col("part").alias("part_b"),
+                                F.col("buckets").alias("buckets_b"))
+    # A pair that meets in several buckets is compared in the first of them only.
+    meets = F.zip_with("buckets", "buckets_b", lambda x, y: x == y)
     between = (open_members.join(other, "bucket")
-               .where((F.col("key") < F.col("b")) & (F.col("part") != F.col("part_b")) & possible)
-               .select(F.col("key").alias("a"), "b").distinct())
+               .where((F.col("key") < F.col("b")) & (F.col("part") != F.col("part_b")) & possible
+                      & (F.array_position(meets, True) == F.col("band") + 1))
+               .select(F.col("key").alias("a"), "b"))
     return links.unionByName(_confirmed(between, sets, percent))
 
 

@@ -81,27 +81,19 @@ def _shuffle_key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
-def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``doc_id, size, source_size, target, taken, passes, shuffle_key`` for every row of ``docs``.
-
-    ``size`` is the document's number of words, ``target`` the words its source should give,
-    ``taken`` the words that the mix takes from the document in ``passes`` passes. The same rows
-    and ``seed`` give the same mix. Sources sort by code point with null last. Null and empty
-    texts have no words and are never taken. Repeated rows are queued as one item and share its
-    number of passes. Other columns of ``docs (doc_id, text, source, ...)`` are ignored.
-    """
+def _queue(docs: DataFrame, seed: int) -> tuple[DataFrame, list[Column]]:
+    """The queued items, and for every pass whether it takes an item."""
     items = stored(docs.select("doc_id", "source", F.size(split_words(F.col("text"))).cast("long")
                                .alias("size"), _shuffle_key(seed).alias("shuffle_key"))
                    .groupBy("source", "shuffle_key", "doc_id", "size")
                    .agg(F.count(F.lit(1)).alias("rows"))
                    .withColumn("words", F.col("size") * F.col("rows")), "items")
-    targets = stored(_source_targets(items), "targets")
+    targets = stored(_source_targets(items), "targets").withColumnRenamed("source", "_source")
     order = [F.col("source").asc_nulls_last(), *map(F.col, ("shuffle_key", "doc_id", "size"))]
-    queued = running_totals(items, order, {"queued": "words"})
-    source = targets.withColumnRenamed("source", "_source")
     queued = stored(
-        queued.join(broadcast_if_small(source, MAX_BROADCAST_SOURCES),
-                    F.col("source").eqNullSafe(F.col("_source")))
+        running_totals(items, order, {"queued": "words"})
+        .join(broadcast_if_small(targets, MAX_BROADCAST_SOURCES),
+              F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("queued", F.col("queued") - F.col("before")).drop("_source", "before"), "queue")
 
     def finish(number: Column) -> Column:
@@ -114,18 +106,39 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
     last = (running_totals(passes, [F.col("finish"), F.col("shuffle_key"), F.col("number")],
                            {"total": "words"})
             .where(F.col("total") <= budget).agg(F.max("finish")).first()[0])
-    taken = [F.when((F.col("words") > 0) & (finish(F.lit(n)) <= F.lit(last)), 1).otherwise(0)
-             for n in range(PASSES)]
-    return (queued.withColumn("passes", sum(taken[1:], taken[0]))
+    return queued, [(F.col("words") > 0) & F.coalesce(finish(F.lit(n)) <= F.lit(last), F.lit(False))
+                    for n in range(PASSES)]
+
+
+def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``doc_id, size, source_size, target, taken, passes`` for every row of ``docs``.
+
+    ``size`` is the document's number of words, ``target`` the words its source should give,
+    ``taken`` the words that the mix takes from the document in ``passes`` passes. The same rows
+    and ``seed`` give the same mix. Sources sort by code point with null last. Null and empty
+    texts have no words and are never taken. Repeated rows are queued as one item and share its
+    number of passes. Other columns of ``docs (doc_id, text, source, ...)`` are ignored.
+    """
+    queued, takes = _queue(docs, seed)
+    counted = [take.cast("int") for take in takes]
+    return (queued.withColumn("passes", sum(counted[1:], counted[0]))
             .withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * F.col("passes")).alias("taken"), "passes", "shuffle_key"))
+                    (F.col("size") * F.col("passes")).alias("taken"), "passes"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as :func:`mix_plan` takes it."""
-    plan = mix_plan(docs, seed).where("passes > 0").select(
-        F.col("shuffle_key").alias("_key"), "passes").distinct()
-    rows = docs.select(F.struct("*").alias("doc"), _shuffle_key(seed).alias("_key"))
-    return rows.join(plan, "_key").select(
-        "doc", F.explode(F.sequence(F.lit(1), F.col("passes")))).select("doc.*")
+    """The mix itself: each row of ``docs`` as often as :func:`mix_plan` takes it.
+
+    A source is queued in the order of the shuffle keys, so what a pass takes from it is all up to
+    one key. The texts therefore stay where they are and are compared with their source's keys.
+    """
+    queued, takes = _queue(docs, seed)
+    last_keys = stored(queued.groupBy(F.col("source").alias("_source")).agg(F.array(
+        *[F.max(F.when(take, F.col("shuffle_key"))) for take in takes]).alias("_last")), "last-keys")
+    rows = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+        F.struct("*").alias("doc"), F.col("source"), _shuffle_key(seed).alias("_key"))
+    return (rows.join(broadcast_if_small(last_keys, MAX_BROADCAST_SOURCES),
+                      F.col("source").eqNullSafe(F.col("_source")))
+            .select("doc", F.explode(F.filter("_last", lambda last: F.col("_key") <= last)))
+            .select("doc.*"))

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.sampling import smallest_hashes
 from tallyloom.llm.words import limit_batches, mix, slices, word_hashes
 from tallyloom.session import stored
 
@@ -32,7 +33,8 @@ WINDOW = 32
 SAMPLE, SAMPLE_WINDOWS, SAMPLE_ROUNDS = 1000, 16, 25
 # Rounds over all training texts.
 ROUNDS = 2
-# Counts of this many frequent words (16 bytes each) go to every task; the others are joined.
+# Counts of at most this many frequent words (16 bytes each) go to every task; the others are
+# joined.
 HEAD = 1 << 17
 
 END = mix(np.array([0]))[0]
@@ -135,7 +137,7 @@ def _starting_model(training: DataFrame) -> HiddenMarkov:
                 cut = cut[::max(1, len(cut) // SAMPLE_WINDOWS)][:SAMPLE_WINDOWS]
                 yield pa.RecordBatch.from_arrays([pa.array([cut.astype(np.int16).tobytes()])],
                                                  ["windows"])
-    chosen = training.orderBy(F.xxhash64("text")).limit(SAMPLE).mapInArrow(run, "windows binary")
+    chosen = smallest_hashes(training, "text", SAMPLE).mapInArrow(run, "windows binary")
     parts = [np.frombuffer(r.windows, np.int16) for r in chosen.collect()]
     windows = np.concatenate(parts or [np.zeros(0, np.int16)]).reshape(-1, WINDOW).astype(np.int64)
     seen = np.bincount(windows[windows < CLASSES], minlength=CLASSES) + 0.1
@@ -179,6 +181,21 @@ def count_words(training: DataFrame) -> DataFrame:
             .groupBy("token").agg(F.sum("n").alias("n")))
 
 
+def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens in order and log10(n + 1) of the most frequent ones, down to a power of two."""
+    power = F.floor(F.log2("n"))
+    sizes = {r.power: r.tokens for r in counts.groupBy(power.alias("power"))
+             .agg(F.count(F.lit(1)).alias("tokens")).collect()}
+    least, total = 64, 0
+    for p in range(63, -1, -1):
+        total += sizes.get(p, 0)
+        if total > HEAD:
+            break
+        least = p
+    head = counts.where(power >= least).toPandas().sort_values("token")
+    return head["token"].to_numpy(np.int64), np.log10(head["n"].to_numpy(np.int64) + 1.0)
+
+
 def language_scores(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
     """Word statistics and log10 probabilities of every row of ``docs (doc_id, text, ...)``.
 
@@ -200,9 +217,7 @@ def language_scores(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
     for row in counts.groupBy(place.alias("c")).agg(F.sum(F.col("n") + 1).alias("n")).collect():
         mass[row.c] += row.n
     log_mass = np.log10(mass / denominator)
-    head = counts.orderBy(F.desc("n"), "token").limit(HEAD).toPandas().sort_values("token")
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        (head["token"].to_numpy(np.int64), np.log10(head["n"].to_numpy(np.int64) + 1.0)))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(counts))
     model = train_model(training)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

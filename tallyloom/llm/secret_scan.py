@@ -20,7 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.sampling import smallest_hashes
 from tallyloom.llm.words import limit_batches
+from tallyloom.session import stored
 
 ASSIGN = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
                     r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
@@ -190,10 +192,10 @@ def train_network(findings: DataFrame, most: int = MOST_FINDINGS) -> CharNetwork
     At most ``most`` findings of each label are used, those with the smallest hashes; a quarter
     of them is held out for calibration.
     """
+    findings = stored(findings.select("window", "label").distinct(), "findings")
     chosen = []
     for label in (0, 1):
-        rows = (findings.where(F.col("label") == label).select("window", "label").distinct()
-                .orderBy(F.xxhash64("window"), "window").limit(most).collect())
+        rows = smallest_hashes(findings.where(F.col("label") == label), "window", most).collect()
         if len(rows) < 8:
             return None
         chosen += [(i % 4 == 0, r.window, r.label) for i, r in enumerate(rows)]

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.sampling import smallest_hashes
 from tallyloom.llm.words import (
     BYTE_CODES,
     hash_spans,
@@ -31,9 +32,9 @@ BUCKETS = 1 << 13
 # Labelled texts used for training: at most this many of each label, chosen by a hash.
 MOST_LABELLED = 1200
 STEPS, BATCH, RATE = 400, 48, 0.01
-# Words and runs of characters in fewer training texts than this enter as zeros: what one text
-# alone holds tells the network which text it is, not what is toxic.
-LEAST_TEXTS = 3
+# Words and runs of characters enter as zeros unless the shares of toxic and of other texts that
+# hold them differ by this many standard errors. The rest would only tell the training texts apart.
+LEAST_ERRORS = 5
 TOXIC_FROM = 0.3
 
 Weights = dict[str, np.ndarray]
@@ -180,14 +181,21 @@ def gradients(w: Weights, texts: Texts, to_logits) -> Weights:
     return out | texts.spread_back(to_inputs)
 
 
-def _common_buckets(texts: list[str]) -> Weights:
-    """1 for every bucket of words and of runs that enough texts use, else 0."""
-    n = {"words": np.zeros(BUCKETS), "runs": np.zeros(BUCKETS)}
-    for text in texts:
+def _telling_buckets(texts: list[str], labels: np.ndarray) -> Weights:
+    """1 for every bucket of words and of runs that is telling, else 0."""
+    held = {"words": np.zeros((2, BUCKETS)), "runs": np.zeros((2, BUCKETS))}
+    for text, label in zip(texts, labels):
         own = Texts(pa.array([text]))
-        n["words"][np.unique(own.buckets)] += 1
-        n["runs"][np.unique(own.runs)] += 1
-    return {k: (v >= LEAST_TEXTS).astype(np.float32)[:, None] for k, v in n.items()}
+        held["words"][int(label), np.unique(own.buckets)] += 1
+        held["runs"][int(label), np.unique(own.runs)] += 1
+    n = np.array([[(labels == 0).sum()], [(labels == 1).sum()]])
+    out = {}
+    for k, texts_with in held.items():
+        share = texts_with.sum(axis=0) / n.sum()
+        error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n).sum())
+        apart = np.abs(np.subtract(*(texts_with / n))) / error
+        out[k] = (apart >= LEAST_ERRORS).astype(np.float32)[:, None]
+    return out
 
 
 def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> Weights:
@@ -197,8 +205,8 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> Weights:
     they look, evenly at first and mostly the worst one later.
     """
     w, rng = new_weights(seed), np.random.default_rng(seed)
-    common = _common_buckets(texts)
-    for k, seen in common.items():
+    telling = _telling_buckets(texts, labels)
+    for k, seen in telling.items():
         w[k] *= seen
     mean = {k: np.zeros_like(v) for k, v in w.items()}
     square = {k: np.zeros_like(v) for k, v in w.items()}
@@ -218,7 +226,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> Weights:
 
             step += 1
             for k, g in gradients(w, batch, to_logits).items():
-                g = g * common[k] if k in common else g
+                g = g * telling[k] if k in telling else g
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.001 * (g * g - square[k])
                 w[k] -= (RATE * (mean[k] / (1 - 0.9 ** step))
@@ -231,8 +239,8 @@ def train_on(labelled: DataFrame, most: int = MOST_LABELLED) -> Weights | None:
 
     At most ``most`` texts of each label are used, those with the smallest hashes.
     """
-    chosen = [labelled.where(F.col("toxic") == label).select("text", "toxic")
-              .orderBy(F.xxhash64("text"), "text").limit(most).toPandas() for label in (0, 1)]
+    chosen = [smallest_hashes(labelled.where(F.col("toxic") == label).select("text", "toxic"),
+                              "text", most).toPandas() for label in (0, 1)]
     if not all(map(len, chosen)):
         return None
     rows = pd.concat(chosen)

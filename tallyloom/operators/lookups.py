@@ -2,8 +2,9 @@
 
 A lookup is deduplicated to one row per key (last line wins), then joined to the main records
 on exact key text. The lookup side is broadcast only after its size has been measured against a
-row limit; beyond the limit the join is left to Spark's shuffle join with skew handling, so a
-lookup that outgrows memory slows the job down instead of failing it.
+row limit; beyond the limit it is written to the shared folder and joined by a shuffle, so a
+lookup that outgrows memory slows the job down instead of failing it. Adaptive execution splits a
+hot key of that join only because the stored lookup is no longer an aggregate.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import field, n_fields, with_fields
 from tallyloom.operators.aggregates import latest_by_key
+from tallyloom.session import stored
 
 # Default most rows a side table may have to be broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -98,7 +100,7 @@ def _maybe_broadcast(lookup: DataFrame, approx_keys: int | None, max_rows: int)
     # The key estimate has a few per cent of error; leave a margin before trusting it.
     if approx_keys is not None and approx_keys * 1.1 <= max_rows:
         return F.broadcast(lookup)
-    return lookup
+    return stored(lookup, "lookup") if approx_keys is not None else lookup
 
 
 def lookup_left(df: DataFrame, lookup: DataFrame, df_key: str, values: list[str],

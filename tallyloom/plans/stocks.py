@@ -149,8 +149,13 @@ def late_quote_lines(quotes: DataFrame) -> DataFrame:
 
 
 def normal_symbol(symbol) -> F.Column:
-    """A symbol without surrounding spaces and double quotes, upper-cased."""
-    return F.upper(F.regexp_replace(symbol, r'\A[ "]+|[ "]+\z', ""))
+    """A symbol without surrounding spaces and double quotes, upper-cased.
+
+    A character whose upper case is longer than one, like ``ß``, stays as it is.
+    """
+    characters = F.split(F.regexp_replace(symbol, r'\A[ "]+|[ "]+\z', ""), "")
+    return F.array_join(F.transform(characters, lambda c: F.when(
+        F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c)), "")
 
 
 def symbol_spelling_variants(quotes: DataFrame) -> DataFrame:
@@ -159,9 +164,8 @@ def symbol_spelling_variants(quotes: DataFrame) -> DataFrame:
     After counting per spelling, a normal form has only a handful of rows, so the window that
     counts its spellings holds a small group.
     """
-    spellings = ingest_quotes(quotes).groupBy(
-        normal_symbol(F.col("symbol")).alias("normal"), "symbol").agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    spellings = (ingest_quotes(quotes).groupBy("symbol").agg(F.count(F.lit(1)).alias("n_rows"))
+                 .withColumn("normal", normal_symbol(F.col("symbol"))))
     n_spellings = F.count(F.lit(1)).over(Window.partitionBy("normal"))
     return (spellings.withColumn("_n", n_spellings).where(F.col("_n") >= 2)
             .select("normal", "symbol", "n_rows"))

@@ -1,9 +1,11 @@
 """Text folders read as line tables.
 
 ``spark.read.text`` splits files into blocks read in parallel, so it does not know line numbers.
-When they are needed, a first pass counts the lines of every block; the blocks of one file are
-then laid end to end, which gives each block's first line number. That per-block table has one
-row per input split, far smaller than the data, and is joined back by broadcast.
+When they are needed, the lines are first written to the shared folder together with their block,
+because Spark may cut the files into other blocks when it reads them again. The lines of every
+block are then counted, and the blocks of one file are laid end to end, which gives each block's
+first line number. That per-block table has one row per input split, far smaller than the data,
+and is joined back by broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import with_fields
 from tallyloom.operators.lookups import broadcast_if_small
+from tallyloom.session import stored
 
 # Most rows the per-block table may have for it to be broadcast; beyond it a shuffle join is used.
 MAX_BROADCAST_BLOCKS = 2_000_000
@@ -40,6 +43,7 @@ def read_text_lines(spark: SparkSession, path: str, numbered: bool = False) -> D
     if not numbered:
         return raw.select("file", F.lit(None).cast("long").alias("line_no"), "line",
                           F.lit(None).cast("timestamp").alias("loaded_at"))
+    raw = stored(raw, "lines")
     blocks = (raw.groupBy("file", "block_start")
               .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_lines")))
     by_file = Window.partitionBy("file").orderBy("block_start").rowsBetween(

@@ -14,8 +14,9 @@ from tallyloom.plans.calls import heavy_callers_legacy
 from tallyloom.plans.employees import DESIGNATION, SALARY
 from tallyloom.plans.quality import lookup_line_check, repeated_lines_report
 from tallyloom.plans.retail import STORE_MASTER
+from tallyloom.plans.stocks import symbol_spelling_variants
 from tests.compare import duckdb_result
-from tests.conftest import lines_df
+from tests.conftest import lines_df, numbered
 
 
 def test_repeated_lines_report_counts_positions_and_keeps_empty_tables(spark):
@@ -69,3 +70,9 @@ def test_legacy_heavy_callers_on_the_call_table_match_brute_force(spark, data_di
     expected = sorted((c, m) for c, m in totals.items() if m >= 60)
     got = sorted(tuple(r) for r in catalog.heavy_callers_legacy(spark, root).collect())
     assert got == expected
+
+
+def test_sharp_s_and_double_s_are_different_symbols(spark):
+    quotes = numbered(spark, [f"N,{s},2016-01-04,1,1,1,1,5,1" for s in ("aß", "AßB", "aSS", "aßb")])
+    assert sorted(map(tuple, symbol_spelling_variants(quotes).collect())) == [
+        ("AßB", "AßB", 1), ("AßB", "aßb", 1)]

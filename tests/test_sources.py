@@ -42,3 +42,18 @@ def test_report_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
     with pytest.raises(Exception, match="already exists"):
         text_report_roundtrip(spark, rows, f"{scratch}/report")
+
+
+def test_numbered_lines_survive_a_change_of_the_core_count(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/part-0.txt", "w") as fh:
+        fh.writelines(f"{i} {'x' * 90}\n" for i in range(1, 1_000_001))
+    key = "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set(key, "2")
+    try:
+        df = read_text_lines(spark, f"{scratch}/in", numbered=True)
+        spark.conf.set(key, "31")  # files are now cut into other blocks
+        wrong = df.where("line_no != CAST(split(line, ' ')[0] AS long)").count()
+        assert (df.count(), wrong) == (1_000_000, 0)
+    finally:
+        spark.conf.unset(key)

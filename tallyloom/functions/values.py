@@ -15,12 +15,12 @@ from tallyloom.functions._cols import as_col
 # An optional sign, then ASCII digits only; the range check is the cast to 64 bits.
 LONG_PATTERN = r"\A[+-]?[0-9]+\z"
 
-# Java's float syntax: surrounding control characters and spaces, an optional sign, then NaN,
+# Java's float syntax within optional spaces: an optional sign, then NaN,
 # Infinity, or decimal digits with an optional exponent and an optional f/F/d/D suffix.
 # Hexadecimal floats are not accepted.
 FLOAT_PATTERN = (
-    r"\A[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-    r"(?:[eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*\z"
+    r"\A\x20*[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+    r"(?:[eE][+-]?[0-9]+)?[fFdD]?)\x20*\z"
 )
 
 # Exactly yyyy-MM-dd HH:mm:ss with two-digit parts.

@@ -55,8 +55,7 @@ def test_java_float_syntax(spark):
     assert got[:4] == [65.0, 65.0, 65.0, pytest.approx(65.1)]
     assert math.isnan(got[4]) and math.isnan(got[5])
     assert got[6:14] == [math.inf, -math.inf, 80.0, 70.0, 70.0, 100.0, 1.0, 0.5]
-    assert got[14:21] == [None] * 7
-    assert got[21] == 65.0
+    assert got[14:] == [None] * 8
 
 
 def test_strict_timestamp_is_utc_and_calendar_checked(spark):

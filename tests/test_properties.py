@@ -72,8 +72,8 @@ JAVA_FLOAT = re.compile(
 
 
 def float_model(text: str):
-    """Java's float syntax, control characters and spaces trimmed, rounded to 32 bits."""
-    core = text.strip("".join(chr(c) for c in range(0x21)))
+    """Java's float syntax, spaces trimmed, rounded to 32 bits."""
+    core = text.strip(" ")
     if JAVA_FLOAT.fullmatch(core) is None:
         return None
     number = core.rstrip("fFdD") if core[-1:] in "fFdD" and "Infinity" not in core else core

@@ -14,7 +14,8 @@ handled without listing the pairs of a group:
    edited copies.
 3. Each bucket first compares its members with one leader, the class with the largest share of
    shared shingles.
-4. Only members that are still in different components are then compared with each other.
+4. Only members that are still in different components are then compared with each other, and
+   only when their bitmaps, which hold one bit per hash, leave room for enough shared shingles.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from tallyloom.session import stored
 PERMUTATIONS = 64
 # Permutations in a band, which therefore holds twice as many values.
 BAND = 2
+# Bits of a set's bitmap, a power of two. More bits rule out more pairs of long texts.
+BITMAP = 4096
 # Most classes (a 16-byte key and an id each, under 50 MB) sent to every executor.
 MAX_BROADCAST_CLASSES = 500_000
 
@@ -91,14 +94,23 @@ def _sketch(size: int):
     return run
 
 
+def _bitmap(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap with the bit of every hash set, as 64-bit words."""
+    bits = np.zeros(BITMAP, bool)
+    bits[hashes % np.uint64(BITMAP)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = _distinct(*shingles(*word_hashes(batch.column("text")), size))
             yield pa.RecordBatch.from_arrays(
                 [_set_keys(sets), batch.column("expected"),
-                 _lists(np.concatenate(sets), np.r_[0, np.cumsum([len(s) for s in sets])])],
-                ["key", "expected", "runs"])
+                 _lists(np.concatenate(sets), np.r_[0, np.cumsum([len(s) for s in sets])]),
+                 _lists(np.concatenate([_bitmap(s) for s in sets]),
+                        np.arange(len(sets) + 1) * (BITMAP // 64))],
+                ["key", "expected", "runs", "bitmap"])
     return run
 
 
@@ -107,6 +119,16 @@ def _similar(shared: Column, n: Column, m: Column, percent: int) -> Column:
     return 100 * shared >= percent * (n + m - shared)
 
 
+def _most_shared(n: Column, m: Column, bits_n: Column, bits_m: Column) -> Column:
+    """The most members that sets of ``n`` and ``m`` members with these bitmaps can share.
+
+    Each bit that only one bitmap has stands for a member that only one set has.
+    """
+    unlike = F.aggregate(F.zip_with(bits_n, bits_m, lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, count: total + count)
+    return (n + m - unlike) / 2
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of classes whose full sets are similar enough."""
     left = sets.select(F.col("key").alias("a"), F.col("runs").alias("runs_a"))
@@ -127,8 +149,8 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
     sets = stored(
         texts.join(broadcast_if_small(wanted, MAX_BROADCAST_CLASSES), "doc_id")
         .select("text", "expected")
-        .mapInArrow(_sets(size), "key binary, expected binary, runs array<long>")
-        .where("key = expected").dropDuplicates(["key"]).select("key", "runs"), "sets")
+        .mapInArrow(_sets(size), "key binary, expected binary, runs array<long>, bitmap array<long>")
+        .where("key = expected").dropDuplicates(["key"]).drop("expected"), "sets")
 
     held = sets.select("key", F.explode("runs").alias("run"))
     common = held.groupBy("run").count().where("count > 1").select("run")
@@ -152,16 +174,20 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
         "bucket", "band", "key", "n", "common", F.coalesce("component", "key").alias("part"))
     split = (members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low < high").select("bucket"))
-    open_members = stored(members.join(split, "bucket").join(
-        classes.select("key", "buckets"), "key"), "open")
+    open_members = stored(
+        members.join(split, "bucket").join(classes.select("key", "buckets"), "key")
+        .join(sets.select("key", "bitmap"), "key"), "open")
     other = open_members.select("bucket", F.col("key").alias("b"), F.col("n").alias("m"),
                                 F.col("common").alias("common_b"), F.col("part").alias("part_b"),
-                                F.col("buckets").alias("buckets_b"))
+                                F.col("buckets").alias("buckets_b"),
+                                F.col("bitmap").alias("bitmap_b"))
+    most_shared = _most_shared(F.col("n"), F.col("m"), F.col("bitmap"), F.col("bitmap_b"))
     # A pair that meets in several buckets is compared in the first of them only.
     meets = F.zip_with("buckets", "buckets_b", lambda x, y: x == y)
     between = (open_members.join(other, "bucket")
                .where((F.col("key") < F.col("b")) & (F.col("part") != F.col("part_b")) & possible
-                      & (F.array_position(meets, True) == F.col("band") + 1))
+                      & (F.array_position(meets, True) == F.col("band") + 1)
+                      & _similar(most_shared, F.col("n"), F.col("m"), percent))
                .select(F.col("key").alias("a"), "b"))
     return links.unionByName(_confirmed(between, sets, percent))
 

@@ -30,12 +30,14 @@ def test_word_hashes_tell_words_apart():
 def test_components_match_brute_force(corpus, odd_rows):
     rng = random.Random(2)
     texts = []
-    for _ in range(12):
+    for number in range(16):
         base = prose(rng, 80)
+        # Copies of every other group draw their edits from few words, and so share some of them.
+        edits = 10 ** 6 if number % 2 else 2
         for _ in range(8):
             copy = list(base)
             for _ in range(rng.randrange(6)):
-                copy[rng.randrange(len(copy))] = f"new{rng.randrange(10 ** 6)}"
+                copy[rng.randrange(len(copy))] = f"new{rng.randrange(edits)}"
             texts.append(" ".join(copy))
     docs = corpus(*[(100 + i, t, "a") for i, t in enumerate(texts)])
     sets = {100 + i: {tuple(t.split()[k:k + 3]) for k in range(78)} for i, t in enumerate(texts)}

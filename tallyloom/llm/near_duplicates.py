@@ -119,14 +119,16 @@ def _similar(shared: Column, n: Column, m: Column, percent: int) -> Column:
     return 100 * shared >= percent * (n + m - shared)
 
 
-def _most_shared(n: Column, m: Column, bits_n: Column, bits_m: Column) -> Column:
-    """The most members that sets of ``n`` and ``m`` members with these bitmaps can share.
+def _alike(bits_n: Column, bits_m: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` members with these bitmaps can be similar enough.
 
-    Each bit that only one bitmap has stands for a member that only one set has.
+    Each bit that only one bitmap has stands for a member that only one set has. The bits are
+    counted in one place, since Spark computes repeated parts of a condition for every pair, even
+    for those that a cheaper part rules out.
     """
     unlike = F.aggregate(F.zip_with(bits_n, bits_m, lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, count: total + count)
-    return (n + m - unlike) / 2
+    return (100 + percent) * unlike <= (100 - percent) * (n + m)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,13 +183,12 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
                                 F.col("common").alias("common_b"), F.col("part").alias("part_b"),
                                 F.col("buckets").alias("buckets_b"),
                                 F.col("bitmap").alias("bitmap_b"))
-    most_shared = _most_shared(F.col("n"), F.col("m"), F.col("bitmap"), F.col("bitmap_b"))
+    alike = _alike(F.col("bitmap"), F.col("bitmap_b"), F.col("n"), F.col("m"), percent)
     # A pair that meets in several buckets is compared in the first of them only.
     meets = F.zip_with("buckets", "buckets_b", lambda x, y: x == y)
     between = (open_members.join(other, "bucket")
                .where((F.col("key") < F.col("b")) & (F.col("part") != F.col("part_b")) & possible
-                      & (F.array_position(meets, True) == F.col("band") + 1)
-                      & _similar(most_shared, F.col("n"), F.col("m"), percent))
+                      & (F.array_position(meets, True) == F.col("band") + 1) & alike)
                .select(F.col("key").alias("a"), "b"))
     return links.unionByName(_confirmed(between, sets, percent))
 

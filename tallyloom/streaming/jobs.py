@@ -32,7 +32,8 @@ from tallyloom.plans.records import parse_calls, parse_quotes, parse_sales, pars
 from tallyloom.sources.tables import LINE_SCHEMA
 from tallyloom.streaming.tables import BatchLog, ChangeLog
 
-FILES_PER_BATCH = 1
+# Enough that a backlog of many files takes few micro-batches; each batch has a fixed cost.
+FILES_PER_BATCH = 1000
 
 
 def read_line_stream(spark: SparkSession, source: str,

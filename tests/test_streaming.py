@@ -33,10 +33,10 @@ def test_word_count_resumes_and_equals_batch(spark, scratch):
     first = [("c/a.txt", 1, "to be or"), ("c/a.txt", 2, "not to be")]
     second = [("c/b.txt", 1, "to\tbe "), ("c/a.txt", 2, "not to be")]  # a repeated row
     _drop(spark, source, 0, first)
-    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result)
+    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result, 1)
     assert dict(_rows(jobs.read_running_aggregate(spark, "word_count", result)))["to"] == 2
     _drop(spark, source, 1, second)
-    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result)
+    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result, 1)
     streamed = jobs.read_running_aggregate(spark, "word_count", result)
     batch = word_jobs.word_count(lines_df(spark, first + second))
     assert _rows(streamed) == _rows(batch)
@@ -48,14 +48,14 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
             ("calls/2016-01-02/p.csv", 1, "A,x,2016-01-02 10:00:00,2016-01-02 10:30:00,1")]
     _drop(spark, source, 0, rows[:1])
     _drop(spark, source, 1, rows[1:])
-    jobs.run_running_aggregate(spark, "heavy_callers", f"{source}/*", ckpt, result)
+    jobs.run_running_aggregate(spark, "heavy_callers", f"{source}/*", ckpt, result, 1)
     # Forget that the last batch committed, as after a crash between its write and its commit.
     last = max(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
     os.remove(last)
     checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
     if os.path.exists(checksum):
         os.remove(checksum)
-    jobs.run_running_aggregate(spark, "heavy_callers", f"{source}/*", ckpt, result)
+    jobs.run_running_aggregate(spark, "heavy_callers", f"{source}/*", ckpt, result, 1)
     got = _rows(jobs.read_running_aggregate(spark, "heavy_callers", result))
     assert got == [("A", 70)]
     assert got == _rows(call_jobs.heavy_callers(lines_df(spark, rows)))
@@ -67,7 +67,7 @@ def test_late_lines_count_in_their_own_hour(spark, scratch):
     # Arrives weeks later but belongs to an earlier hour.
     _drop(spark, source, 1, [("c/2016-01-26/p", 1, "B,x,2016-01-05 10:59:59,2016-01-05 11:10:00,1"),
                              ("c/2016-01-26/p", 2, "B,x,2016-01-05 09:00:00,2016-01-05 09:00:59,0")])
-    jobs.run_running_aggregate(spark, "call_minutes_hourly", f"{source}/*", ckpt, result)
+    jobs.run_running_aggregate(spark, "call_minutes_hourly", f"{source}/*", ckpt, result, 1)
     got = jobs.read_running_aggregate(spark, "call_minutes_hourly", result)
     assert _rows(got.select(F.date_format("window_start", "yyyy-MM-dd HH:mm"), "n_calls",
                             "total_minutes")) == [("2016-01-05 10:00", 2, 20)]
@@ -79,7 +79,7 @@ def test_lookup_upsert_last_line_wins_and_short_lines_set_aside(spark, scratch):
     # An older file arriving later must not override the newer line.
     _drop(spark, source, 1, [("s/2016-01-01/p", 1, "7,40000"), ("s/2016-03-01/p", 1, "9,1")])
     jobs.run_lookup_upsert(spark, "salary_upsert", f"{source}/*", ckpt, result,
-                           f"{scratch}/rejects")
+                           f"{scratch}/rejects", 1)
     got = _rows(jobs.read_running_aggregate(spark, "salary_upsert", result))
     assert got == [("7", "50000", "s/2016-02-01/p", 1), ("9", "1", "s/2016-03-01/p", 1)]
     rejects = jobs.BatchLog(f"{scratch}/rejects", jobs.REJECT_SCHEMA).read(spark)
@@ -91,10 +91,10 @@ def test_incremental_ingest_takes_each_position_once(spark, scratch):
     good = ("pos/2016-01-01/p", 1, "11,100001,2,12.50,2016-01-01 10:00:00,T1")
     bad = ("pos/2016-01-01/p", 2, "11,100001,one,12.50")
     _drop(spark, source, 0, [good, bad])
-    jobs.run_incremental_ingest(spark, "pos", f"{source}/*", ckpt, result, f"{scratch}/rej")
+    jobs.run_incremental_ingest(spark, "pos", f"{source}/*", ckpt, result, f"{scratch}/rej", 1)
     # The same file loaded again, plus one new line.
     _drop(spark, source, 1, [good, bad, ("pos/2016-01-02/p", 1, "12,100002,1,5")])
-    jobs.run_incremental_ingest(spark, "pos", f"{source}/*", ckpt, result, f"{scratch}/rej")
+    jobs.run_incremental_ingest(spark, "pos", f"{source}/*", ckpt, result, f"{scratch}/rej", 1)
     typed = jobs.read_ingested(spark, "pos", result)
     assert _rows(typed.select("file", "line_no", "qty_sold")) == [
         ("pos/2016-01-01/p", 1, 2), ("pos/2016-01-02/p", 1, 1)]
@@ -107,14 +107,14 @@ def test_compaction_keeps_the_current_totals(spark, scratch):
     rows = [("c/a", 1, "x y"), ("c/a", 2, "y"), ("c/b", 1, "y z"), ("c/c", 1, "x")]
     for i, row in enumerate(rows[:3]):
         _drop(spark, source, i, [row])
-    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result)
+    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result, 1)
     before = _rows(jobs.read_running_aggregate(spark, "word_count", result))
     upto = jobs.compact_running_aggregate(spark, "word_count", result)
     assert upto is not None
     assert jobs.compact_running_aggregate(spark, "word_count", result) == upto
     assert _rows(jobs.read_running_aggregate(spark, "word_count", result)) == before
     _drop(spark, source, 3, rows[3:])
-    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result)
+    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result, 1)
     assert _rows(jobs.read_running_aggregate(spark, "word_count", result)) == _rows(
         word_jobs.word_count(lines_df(spark, rows)))
 
@@ -136,10 +136,10 @@ def test_running_totals_from_arriving_text_files(spark, scratch):
     with open(f"{scratch}/in/a.txt", "w") as fh:
         fh.write("to be\nor not\n")
     ckpt, result = f"{scratch}/ckpt", f"{scratch}/result"
-    jobs.run_running_aggregate(spark, "word_count", f"{scratch}/in", ckpt, result, fmt="text")
+    jobs.run_running_aggregate(spark, "word_count", f"{scratch}/in", ckpt, result, 1, "text")
     with open(f"{scratch}/in/b.txt", "w") as fh:
         fh.write("to\tbe\r\n")
-    jobs.run_running_aggregate(spark, "word_count", f"{scratch}/in", ckpt, result, fmt="text")
+    jobs.run_running_aggregate(spark, "word_count", f"{scratch}/in", ckpt, result, 1, "text")
     got = dict(_rows(jobs.read_running_aggregate(spark, "word_count", result)))
     # A carriage return separates tokens, so "be\r" counts as "be".
     assert got == {"to": 2, "be": 2, "or": 1, "not": 1}

@@ -11,7 +11,7 @@ from collections import defaultdict
 
 from tallyloom import catalog
 from tallyloom.plans.calls import heavy_callers_legacy
-from tallyloom.plans.employees import DESIGNATION, SALARY
+from tallyloom.plans.employees import DESIGNATION, SALARY, repeated_employees
 from tallyloom.plans.quality import lookup_line_check, repeated_lines_report
 from tallyloom.plans.retail import STORE_MASTER
 from tallyloom.plans.stocks import symbol_spelling_variants
@@ -76,3 +76,11 @@ def test_sharp_s_and_double_s_are_different_symbols(spark):
     quotes = numbered(spark, [f"N,{s},2016-01-04,1,1,1,1,5,1" for s in ("aß", "AßB", "aSS", "aßb")])
     assert sorted(map(tuple, symbol_spelling_variants(quotes).collect())) == [
         ("AßB", "AßB", 1), ("AßB", "aßb", 1)]
+
+
+def test_employees_on_several_lines_are_reported_once_each(spark):
+    # Made-up roster lines: 7 is listed twice alike, 8 with a change, and 9 once but loaded twice.
+    rows = [("a", 1, "7,Ann"), ("a", 2, "7,Ann"), ("a", 3, "8,Bo"), ("b", 1, "8,Bo,ops"),
+            ("b", 2, "9,Cy"), ("b", 2, "9,Cy"), ("b", 3, " 7,Ann")]
+    found = sorted(tuple(row) for row in repeated_employees(lines_df(spark, rows)).collect())
+    assert found == [("7", 2, 1), ("8", 2, 2)]

@@ -198,7 +198,7 @@ def train_network(findings: DataFrame, most: int = MOST_FINDINGS) -> CharNetwork
         rows = smallest_hashes(findings.where(F.col("label") == label), "window", most).collect()
         if len(rows) < 8:
             return None
-        chosen += [(i % 4 == 0, r.window, r.label) for i, r in enumerate(rows)]
+        chosen += [(i % 4 == 0, r.window, label) for i, r in enumerate(rows)]
     held = [(w, y) for is_held, w, y in chosen if is_held]
     used = [(w, y) for is_held, w, y in chosen if not is_held]
     # Each finding is also shown without its surroundings, so that the secret's own characters

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -237,14 +236,13 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> Weights:
 def train_on(labelled: DataFrame, most: int = MOST_LABELLED) -> Weights | None:
     """Weights from ``labelled (text, toxic)``, or None when a label is missing.
 
-    At most ``most`` texts of each label are used, those with the smallest hashes.
+    At most ``most`` distinct texts of each label are used, those with the smallest hashes.
     """
-    chosen = [smallest_hashes(labelled.where(F.col("toxic") == label).select("text", "toxic"),
-                              "text", most).toPandas() for label in (0, 1)]
-    if not all(map(len, chosen)):
+    chosen = [[r.text for r in smallest_hashes(labelled.where(F.col("toxic") == label), "text",
+                                               most).collect()] for label in (0, 1)]
+    if not all(chosen):
         return None
-    rows = pd.concat(chosen)
-    return train(list(rows["text"]), rows["toxic"].to_numpy(float))
+    return train(chosen[0] + chosen[1], np.repeat([0.0, 1.0], [len(texts) for texts in chosen]))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:

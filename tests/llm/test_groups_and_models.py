@@ -14,6 +14,7 @@ from tallyloom.llm.language_model import language_scores
 from tallyloom.llm.mixing import mix_plan, mixed_documents
 from tallyloom.llm.near_duplicates import near_duplicates, one_of_each_group
 from tallyloom.llm.repeated_passages import repeated_passages
+from tallyloom.llm.sampling import smallest_hashes
 from tallyloom.llm.words import word_hashes
 
 
@@ -109,6 +110,14 @@ def test_language_model_prefers_its_own_language(corpus, odd_rows):
     assert len(odd) == 9 and all(np.isfinite(r.score) and r.score < 0 for r in odd)
 
 
+def test_samples_count_copies_once(spark):
+    few = spark.range(20_000).selectExpr("concat('text ', id % 50) AS text")
+    assert len({r.text for r in smallest_hashes(few, "text", 100).collect()}) == 50
+    often = few.where("text = 'text 7'").union(spark.range(3000).selectExpr("string(id)"))
+    texts = [r.text for r in smallest_hashes(often, "text", 100).collect()]
+    assert len(texts) == len(set(texts)) == 100
+
+
 def test_toxic_gradients_and_accuracy(corpus, odd_rows, spark):
     texts = toxic_model.Texts(pa.array(["a b c", "x y " * 40, ""]))
     weights = {k: v.astype(float) for k, v in toxic_model.new_weights().items()}

@@ -17,6 +17,8 @@ from tallyloom.llm.word_columns import NOT_PLAIN, runs, split_words
 from tallyloom.operators.lookups import broadcast_if_small
 from tallyloom.session import stored
 
+# Words of a shingle, and the share of an item's shingles that a document must hold, in percent.
+SHINGLE_WORDS, PERCENT = 5, 80
 # Most rows sent to every executor: hashes or ids (24 bytes each) and whole shingles (about 100).
 MAX_BROADCAST_HASHES = 2_000_000
 MAX_BROADCAST_SHINGLES = 500_000
@@ -40,16 +42,10 @@ def _minimum_hashes(shingles: DataFrame, percent: int) -> DataFrame:
     return shingles.select("item_id", F.explode(F.slice(hashes, 1, missing + 1)).alias("run"))
 
 
-def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
-                 percent: int = 80) -> DataFrame:
-    """``doc_id, item_id, n_shared, n_shingles, containment`` for every item found in a document.
+def _found(docs: DataFrame, items: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, item_id, n_shingles, n_shared`` for every text and item found in it.
 
-    An item of ``items (item_id, text)`` is found when a row of ``docs (doc_id, text, ...)`` has
-    at least ``percent`` % of its distinct shingles of ``shingle_words`` words. Words are runs of
-    letters and digits in either case; an item with fewer words is one shingle, which only a
-    document of just these words can hold. Null or wordless items and documents match nothing.
-    Rows that repeat an id are checked one by one, and each pair is returned once. Other columns
-    are ignored.
+    ``text_key`` is the hash of the text, which tells rows of one id apart.
     """
     shingles = stored(_words(items.select("item_id", "text")).select(
         "item_id", _exact(F.col("_words"), shingle_words).alias("shingles"))
@@ -68,18 +64,38 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
         "doc_id", "text_key", F.explode(_exact(F.col("_words"), shingle_words)).alias("shingle"))
     wanted = shingles.select("item_id", F.size("shingles").alias("n_shingles"),
                              F.explode("shingles").alias("shingle"))
-    found = (checked.distinct().join(broadcast_if_small(wanted, MAX_BROADCAST_SHINGLES), "shingle")
-             .groupBy("doc_id", "text_key", "item_id", "n_shingles")
-             .agg(F.count(F.lit(1)).alias("n_shared"))
-             .where(100 * F.col("n_shared") >= percent * F.col("n_shingles")))
+    return (checked.distinct().join(broadcast_if_small(wanted, MAX_BROADCAST_SHINGLES), "shingle")
+            .groupBy("doc_id", "text_key", "item_id", "n_shingles")
+            .agg(F.count(F.lit(1)).alias("n_shared"))
+            .where(100 * F.col("n_shared") >= percent * F.col("n_shingles")))
+
+
+def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                 percent: int = PERCENT) -> DataFrame:
+    """``doc_id, item_id, n_shared, n_shingles, containment`` for every item found in a document.
+
+    An item of ``items (item_id, text)`` is found when a row of ``docs (doc_id, text, ...)`` has
+    at least ``percent`` % of its distinct shingles of ``shingle_words`` words. Words are runs of
+    letters and digits in either case; an item with fewer words is one shingle, which only a
+    document of just these words can hold. Null or wordless items and documents match nothing.
+    Rows that repeat an id are checked one by one, and each pair is returned once. Other columns
+    are ignored.
+    """
+    found = _found(docs, items, shingle_words, percent)
     return (found.groupBy("doc_id", "item_id", "n_shingles").agg(F.max("n_shared").alias("n_shared"))
             .select("doc_id", "item_id", "n_shared", "n_shingles",
                     (F.col("n_shared") / F.col("n_shingles")).alias("containment")))
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no item is found, with all their columns."""
-    found = stored(contaminated(docs, items).select(F.col("doc_id").alias("_found")).distinct(),
-                   "contaminated")
+    """The rows of ``docs`` in which no item is found, with all their columns.
+
+    Rows are told apart by id and text: a clean row stays when another row of its id, or another
+    row without an id, holds an item.
+    """
+    found = stored(_found(docs, items, SHINGLE_WORDS, PERCENT).select(
+        F.col("doc_id").alias("_found"), F.col("text_key").alias("_text_key")).distinct(),
+        "contaminated")
     return docs.join(broadcast_if_small(found, MAX_BROADCAST_HASHES),
-                     docs["doc_id"].eqNullSafe(F.col("_found")), "left_anti")
+                     docs["doc_id"].eqNullSafe(F.col("_found"))
+                     & (F.xxhash64(docs["text"]) == F.col("_text_key")), "left_anti")

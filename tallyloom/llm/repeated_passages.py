@@ -3,10 +3,14 @@
 A gear rolling hash runs over the bytes of a text, and a chunk ends wherever the hash is smaller
 than at all places near it. The cuts depend on the nearby bytes only, so text inserted before a
 passage leaves its chunks as they are. Chunks held by several documents are found by their
-digests; a row of such chunks makes a passage.
+digests, and a row of such chunks is a place to look at.
 
-Chunks are about 33 bytes long. A repeated passage loses its cut-off ends, 15 words on average, so
-the default of 20 words in whole chunks finds repeated passages of 50 words.
+Common phrases of many documents can make up such a row without any of them holding it whole. So
+every run of words there is looked up in the other documents, and only runs that one of them holds
+in full make a passage. This also finds the exact words at which a passage begins and ends.
+
+Chunks are about 33 bytes long. A repeated passage has cut-off chunks at its ends, 15 words on
+average, so the default of 20 words in whole chunks finds repeated passages of 50 words.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,16 +27,21 @@ from tallyloom.llm.words import (
     BYTE_CODES,
     hash_spans,
     limit_batches,
+    shingles,
     slices,
     text_bytes,
     word_spans,
 )
+from tallyloom.operators.lookups import broadcast_if_small
 from tallyloom.session import stored
 
 # Doublings of the rolling window: the hash covers 2^4 bytes.
 DOUBLINGS = 4
 # A cut needs the smallest hash among this many places on either side.
 REACH = 16
+# Most rows sent to every executor: documents with their places (about 100 bytes) and digests.
+MAX_BROADCAST_PLACES = 500_000
+MAX_BROADCAST_DIGESTS = 2_000_000
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -75,30 +85,96 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "digest", "number", "start", "end", "n_words"])
 
 
+def _near(places: np.ndarray, owner: np.ndarray, data: np.ndarray,
+          offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the text shared at each place can begin and end at most.
+
+    A neighbouring chunk that is not shared differs within its bytes or those that decide its cuts.
+    """
+    edges = np.union1d(cuts(data) + 1, offsets)
+    before = np.maximum(np.searchsorted(edges, places[:, 0]) - 1, 0)
+    after = np.minimum(np.searchsorted(edges, places[:, 1], "right"), len(edges) - 1)
+    return (np.maximum(edges[before] - 4 * REACH, offsets[owner]),
+            np.minimum(edges[after] + 4 * REACH, offsets[owner + 1]))
+
+
+def _word_runs(size: int):
+    """Every run of ``size`` words at or near the places given with each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, offsets = text_bytes(batch.column("text"))
+            places = batch.column("places")
+            owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(places).to_numpy() // 2)
+            low, high = _near(places.flatten().to_numpy().reshape(-1, 2) + offsets[owner][:, None],
+                              owner, data, offsets)
+            starts, ends, first = word_spans(data, offsets)
+            change = np.zeros(len(starts) + 1, np.int64)
+            opened, closed = np.searchsorted(starts, low), np.searchsorted(ends, high, "right")
+            np.add.at(change, opened, 1)
+            np.add.at(change, np.maximum(opened, closed), -1)
+            near = np.r_[0, np.cumsum(np.cumsum(change[:-1]) > 0)]
+
+            digests, first_run = shingles(hash_spans(data, starts, ends), first, size)
+            text = np.repeat(np.arange(batch.num_rows), np.diff(first_run))
+            number = np.arange(len(digests)) - first_run[text]
+            at = first[text] + number
+            end = np.minimum(at + size, first[text + 1])
+            kept = near[end] - near[at] == size
+            text, at, end = text[kept], at[kept], end[kept]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(text)),
+                 batch.column("text_key").take(pa.array(text)),
+                 pa.array(digests[kept].view(np.int64)), pa.array(number[kept].astype(np.int32)),
+                 pa.array((starts[at] - offsets[text]).astype(np.int32)),
+                 pa.array((ends[end - 1] - offsets[text]).astype(np.int32))],
+                ["doc_id", "text_key", "digest", "number", "start", "end"])
+    return run
+
+
+def _shared(held: DataFrame, purpose: str) -> DataFrame:
+    """``digest, first_doc_id`` for the digests that several ids hold."""
+    return stored(held.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"),
+                                             F.max("doc_id").alias("last"))
+                  .where("first_doc_id < last").drop("last"), purpose)
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     """``doc_id, start, end, n_words, first_doc_id`` for every passage held by several documents.
 
-    A passage is a row of chunks in a row of ``docs (doc_id, text, ...)`` that other ids hold too,
-    with at least ``least_words`` words. ``start`` and ``end`` are byte offsets in UTF-8, the end
-    excluded; A-Z and a-z are taken as equal. ``first_doc_id`` is the smallest id that holds one
-    of its chunks: removing the passages of all other documents leaves one copy. Null and empty
-    texts have no passages, rows without an id are left out, and other columns are ignored.
+    Every word of a passage in a row of ``docs (doc_id, text, ...)`` lies in a run of
+    ``least_words`` words that another id holds too. ``start`` and ``end`` are byte offsets in
+    UTF-8, the end excluded; A-Z and a-z are taken as equal, and so are all gaps between words.
+    ``first_doc_id`` is the smallest id that holds these runs: removing the passages of all other
+    documents leaves one copy. Passages with different first ids may overlap. Null and empty texts
+    have no passages, rows without an id are left out, and other columns are ignored.
     """
     limit_batches(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     chunks = texts.mapInArrow(_chunks, f"doc_id {id_type}, digest long, number int, start int, "
                                        "end int, n_words int")
-    shared = stored(chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"),
-                                                 F.max("doc_id").alias("last"))
-                    .where("first_doc_id < last").drop("last"), "shared")
-    # Rows that repeat an id may hold different texts; equal chunks at one place count once.
-    held = stored(chunks.join(shared, "digest"), "held").dropDuplicates(
-        ["doc_id", "number", "start", "end"])
-    in_order = Window.partitionBy("doc_id").orderBy("number", "start", "end")
-    runs = held.withColumn("run", F.col("number") - F.row_number().over(in_order))
-    return (runs.groupBy("doc_id", "run")
+    held = chunks.join(_shared(chunks, "shared-chunks").select("digest"), "digest")
+    # Rows that repeat an id may hold different texts; their places are looked at in each.
+    in_order = Window.partitionBy("doc_id").orderBy("number")
+    rows = held.withColumn("row", F.col("number") - F.dense_rank().over(in_order))
+    places = (rows.groupBy("doc_id", "row")
+              .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                   F.sum("n_words").alias("n_words"))
+              .where(F.col("n_words") >= least_words)
+              .groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end")))
+                                     .alias("places")))
+    places = broadcast_if_small(stored(places, "places"), MAX_BROADCAST_PLACES)
+    runs = (texts.join(places, "doc_id").withColumn("text_key", F.xxhash64("text"))
+            .mapInArrow(_word_runs(least_words), f"doc_id {id_type}, text_key long, digest long, "
+                                                 "number int, start int, end int"))
+    repeated = runs.join(broadcast_if_small(_shared(runs, "shared-runs"), MAX_BROADCAST_DIGESTS),
+                         "digest")
+    along = Window.partitionBy("doc_id", "text_key", "first_doc_id").orderBy("number")
+    apart = F.col("number") - F.lag("number").over(along) > least_words
+    return (repeated.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+            .withColumn("passage", F.sum("apart").over(along))
+            .groupBy("doc_id", "text_key", "first_doc_id", "passage")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.sum("n_words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("n_words") >= least_words)
-            .select("doc_id", "start", "end", "n_words", "first_doc_id"))
+                 (F.max("number") - F.min("number") + least_words).alias("n_words"))
+            .select("doc_id", "start", "end", F.col("n_words").cast("long"), "first_doc_id")
+            .distinct())

@@ -76,6 +76,21 @@ def test_passages_are_found_at_any_offset(corpus, odd_rows):
         assert texts[r.doc_id][r.start:r.end] in texts[r.doc_id ^ 1]
 
 
+def test_passages_end_at_the_exact_shared_words(corpus):
+    rng = random.Random(8)
+    words, passage = prose(rng, 80), " ".join(prose(rng, 60))
+    # Other texts hold every phrase of the first one, but none of them holds 20 words in a row.
+    phrases = [" ".join(words[i:i + 18]) for i in range(0, 64, 2)]
+    rows = [(1, " ".join(words), "a")]
+    rows += [(100 + i, " ".join([*prose(rng, 40), p, *prose(rng, 40)]), "a")
+             for i, p in enumerate(phrases)]
+    rows += [(i, " ".join(["x", *prose(rng, 30), passage, *prose(rng, 30)]), "a") for i in (20, 21)]
+    found = repeated_passages(corpus(*rows)).collect()
+    texts = {i: t for i, t, _ in rows}
+    assert {(r.doc_id, texts[r.doc_id][r.start:r.end], r.n_words, r.first_doc_id)
+            for r in found} == {(20, passage, 60, 20), (21, passage, 60, 20)}
+
+
 def test_mix_meets_its_targets_and_reruns_agree(corpus, odd_rows):
     rng = random.Random(5)
     sizes = {"a": 400, "b": 300, "c": 40, None: 100}

@@ -4,6 +4,9 @@ A sentence that speaks of a license is compressed on its own and once more with
 template as a raw dictionary. The better a template saves bytes, the more of the sentence it
 explains. The best template is confirmed by comparing the words: the names and numbers that tell
 licenses apart must all be there.
+
+License texts and file headers are found by their runs of words in the full standard texts, wherever
+their lines break. Titles and SPDX lines name their license themselves.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 
+from tallyloom.llm.licenses import license_texts
 from tallyloom.llm.words import limit_batches
 
 # Usual notices of each license, by SPDX identifier.
@@ -50,6 +54,16 @@ MARKS = {
     "MPL-2.0": ["mozilla", "2.0"],
 }
 MENTION = re.compile(r"licen[sc]e|redistribution and use", re.IGNORECASE)
+# Any part of a license text that stands alone holds one of these; line breaks may split the words.
+LEGAL = re.compile(r"licen[sc]e|redistribut|hereby|warrant(?:y|ies)", re.IGNORECASE)
+WORD = re.compile(r"[^\W_]+")
+# Words of a run that is looked up in the license texts, most other words between two runs of one
+# passage, and the fewest words that make a passage.
+RUN, MOST_BETWEEN, LEAST_WORDS = 5, 12, 20
+SPDX = re.compile(r"SPDX-License-Identifier:[^\S\n]*([\w.+() -]*[\w.+)])")
+TITLE = re.compile(r"^\W*(?:the[^\S\n]+)?(?:(MIT)[^\S\n]+license(?:[^\S\n]+\(MIT\))?"
+                   r"|(?:BSD[^\S\n]+([23])-clause)[^\S\n]+license)\W*$",
+                   re.IGNORECASE | re.MULTILINE)
 SENTENCE_END = re.compile(r"[.!?](?=\s)|\n")
 # Share of a notice's words that the template must hold.
 LEAST_SHARED = 0.7
@@ -105,18 +119,82 @@ def notices(text: str) -> list[tuple[int, int]]:
     return out
 
 
+@lru_cache(maxsize=1)
+def _known_runs() -> tuple[dict[str, str], dict[tuple[str, ...], frozenset[str]]]:
+    """The license texts, and the licenses that hold each run of words."""
+    texts, runs = license_texts(), {}
+    for name, text in texts.items():
+        words = WORD.findall(text.lower())
+        for run in zip(*(words[k:] for k in range(RUN))):
+            runs.setdefault(run, set()).add(name)
+    return texts, {run: frozenset(names) for run, names in runs.items()}
+
+
+def license_passages(text: str) -> list[tuple[int, int, str]]:
+    """``start, end, license`` of every passage taken from a license text."""
+    texts, known = _known_runs()
+    spans = [m.span() for m in WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in spans]
+    passages: list[list] = []  # first word, end, words held by the license, licenses left
+    for at, run in enumerate(zip(*(words[k:] for k in range(RUN)))):
+        if names := known.get(run):
+            last = passages[-1] if passages else None
+            if last and at <= last[1] + MOST_BETWEEN and last[3] & names:
+                last[2] += at + RUN - max(at, last[1])
+                last[1], last[3] = at + RUN, last[3] & names
+            else:
+                passages.append([at, at + RUN, RUN, names])
+    # Of several licenses that hold the whole passage, the shortest has the least besides.
+    return [(spans[at][0], spans[end - 1][1], min(names, key=lambda n: (len(texts[n]), n)))
+            for at, end, held, names in passages
+            if held >= LEAST_WORDS and held >= LEAST_SHARED * (end - at)]
+
+
+@lru_cache(maxsize=256)
+def _compared(passage: str, name: str) -> tuple[int, str]:
+    """Bytes that the license text saves, and the words changed against it."""
+    template = license_texts()[name]
+    own, words = WORD.findall(template.lower()), WORD.findall(passage.lower())
+    steps = SequenceMatcher(None, own, words, False).get_opcodes()
+    steps = steps[steps[0][0] == "delete":len(steps) - (steps[-1][0] == "delete")]
+    changes = [f"-{w}" for kind, a, b, _, _ in steps if kind != "equal" for w in own[a:b]]
+    changes += [f"+{w}" for kind, _, _, a, b in steps if kind != "equal" for w in words[a:b]]
+    return max(_size(passage) - _size(passage, template), 0), " ".join(changes)
+
+
+def scan(text: str) -> list[tuple[str, int, int, int, str]]:
+    """``license, start, end, saved_bytes, changes`` of all notices; of two that overlap, the longer."""
+    if not LEGAL.search(text):
+        return []
+    found = [(name, a, b, None, "") for a, b, name in license_passages(text)]
+    found += [(notice[0], a, b, *notice[1:]) for a, b in notices(text)
+              if (notice := recognise(text[a:b]))]
+    found += [(m[1], *m.span(), 0, "") for m in SPDX.finditer(text)]
+    found += [("MIT" if m[1] else f"BSD-{m[2]}-Clause", m.start() + len(m[0]) - len(m[0].lstrip()),
+               m.start() + len(m[0].rstrip()), 0, "") for m in TITLE.finditer(text)]
+    kept: list[tuple] = []
+    for row in sorted(found, key=lambda r: (r[1], -r[2])):
+        if kept and row[1] < kept[-1][2]:
+            if row[2] - row[1] > kept[-1][2] - kept[-1][1]:
+                kept[-1] = row
+        else:
+            kept.append(row)
+    return [(name, a, b, *(_compared(text[a:b], name) if saved is None else (saved, changes)))
+            for name, a, b, saved, changes in kept]
+
+
 def license_notices(docs: DataFrame) -> DataFrame:
     """``doc_id, license, start, end, saved_bytes, changes`` for every notice that is recognised.
 
-    ``start`` and ``end`` are characters of the text, the end excluded. A row of ``docs (doc_id,
+    ``start`` and ``end`` are characters of the text, the end excluded. ``saved_bytes`` is 0 for
+    titles and SPDX lines, whose ``license`` is the expression as written. A row of ``docs (doc_id,
     text, ...)`` gives a row per notice; null and empty texts and texts without a notice give
     none. Repeated rows are each scanned, and other columns are ignored.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc_id, found[0], start, end, *found[1:])
-                    for doc_id, text in zip(batch["doc_id"], batch["text"])
-                    for start, end in notices(text) if (found := recognise(text[start:end]))]
+            rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"])
+                    for found in scan(text)]
             out = pd.DataFrame(rows, columns=["doc_id", "license", "start", "end", "saved_bytes",
                                               "changes"])
             yield out.astype({"doc_id": batch["doc_id"].dtype})

@@ -1,11 +1,12 @@
 """Secrets in texts: fixed patterns, and a character convolutional network for the rest.
 
 Three patterns find assigned passwords and tokens, cloud access keys and long hexadecimal strings.
-Every other run of key-like characters with a digit in it is a candidate. A small convolutional
-network, written in numpy, judges each candidate with the text around it. It is trained on
-labelled findings, its scores are calibrated on findings held out from training, and the
-threshold is one half, or lower where that is needed to find the required share of the held-out
-secrets.
+Every other run of characters that looks like a key is a candidate, and so is a longer run around a
+pattern match. A small convolutional network, written in numpy, judges each candidate with the text
+around it. It learns secrets from the patterns' matches and from generated keys, and harmless runs
+from those made of plain words and numbers; what is neither is not used for training. Its scores are
+calibrated on findings held out from training, and the threshold is one half, or lower where that is
+needed to find the required share of the held-out secrets.
 """
 
 from __future__ import annotations
@@ -28,8 +29,12 @@ ASSIGN = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x
                     r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-DIGIT = re.compile(r"[0-9]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+# Digits, or capitals after small letters, set a key apart from a word; so does its length.
+KEY_LIKE = re.compile(r"[0-9]|[a-z].*[A-Z]|.{20}")
+# Words and numbers of usual length, joined by other characters.
+PLAIN = re.compile(r"[+/_.=-]*(?:(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}|[0-9]{1,10})"
+                   r"(?:[+/_.=-]+|$))+")
 # A text without any of these words has no assignment, which spares it the slower search.
 ASSIGNED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ["assign", "access", "hex", "model"]
@@ -65,11 +70,20 @@ def _values(text: str, spans: list[Span]) -> list[tuple[int, int]]:
 
 
 def candidates(text: str, taken: list[Span]) -> list[tuple[int, int]]:
-    """Runs of key-like characters that hold a digit and touch no span in ``taken``."""
+    """Runs of characters that look like a key and are not just a span in ``taken``.
+
+    An assignment ends a run. A run that goes on around another match is judged as a whole.
+    """
     out = []
+    assigned = [(a, b) for kind, a, b in taken if kind == "assign"]
     for m in CANDIDATE.finditer(text):
-        if DIGIT.search(m[0]) and not any(a < m.end() and m.start() < b for _, a, b in taken):
-            out.append(m.span())
+        start, end = m.span()
+        for a, b in assigned:
+            if a < end and start < b:
+                start, end = (start, a) if start < a else (b, end)
+        if end - start >= 8 and KEY_LIKE.search(text, start, end) and not any(
+                a <= start and end <= b for _, a, b in taken):
+            out.append((start, end))
     return out
 
 
@@ -173,7 +187,7 @@ class CharNetwork:
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
-    """``window, label``: matches of the patterns as secrets, other candidates as harmless."""
+    """``window, label``: matches of the patterns as secrets, plain words and numbers as harmless."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -181,24 +195,41 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
                 text = text or ""
                 spans = base_spans(text)
                 rows += [(w, 1) for span in _values(text, spans) for w in windows(text, *span)]
-                rows += [(w, 0) for span in candidates(text, spans) for w in windows(text, *span)]
+                rows += [(w, 0) for span in candidates(text, spans)
+                         if PLAIN.fullmatch(text, *span) for w in windows(text, *span)]
             yield pd.DataFrame(rows, columns=["window", "label"])
     return docs.select("text").mapInPandas(run, "window string, label int")
 
 
+def generated_keys(surroundings: list[str], seed: int = 0) -> list[str]:
+    """The windows again, each with a random key of a usual format in place of its candidate."""
+    rng, out = np.random.default_rng(seed), []
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    formats = [("", letters + "0123456789"), ("", letters), ("", letters + "0123456789+/"),
+               ("", "abcdefghijklmnopqrstuvwxyz0123456789"), ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+               ("ghp_", letters + "0123456789"), ("sk_live_", letters + "0123456789"),
+               ("AIza", letters + "0123456789_-"), ("xoxb-", "0123456789" + letters)]
+    for i, window in enumerate(surroundings):
+        prefix, alphabet = formats[i % len(formats)]
+        key = prefix + "".join(rng.choice(list(alphabet), rng.integers(16, 41)))
+        after = window[window.index("\1", BEFORE) + 1:].rstrip("\0")
+        out.append(f"{window[:BEFORE]}{key[:PIECE]}\1{after}"[:WIDTH].ljust(WIDTH, "\0"))
+    return out
+
+
 def train_network(findings: DataFrame, most: int = MOST_FINDINGS) -> CharNetwork | None:
-    """A calibrated network from ``findings (window, label)``, or None if a label is missing.
+    """A calibrated network from ``findings (window, label)``, or None without harmless ones.
 
-    At most ``most`` findings of each label are used, those with the smallest hashes; a quarter
-    of them is held out for calibration.
+    At most ``most`` findings of each label are used, those with the smallest hashes, and a
+    generated key for each harmless one. A quarter of them is held out for calibration.
     """
     findings = stored(findings.select("window", "label").distinct(), "findings")
-    chosen = []
-    for label in (0, 1):
-        rows = smallest_hashes(findings.where(F.col("label") == label), "window", most).collect()
-        if len(rows) < 8:
-            return None
-        chosen += [(i % 4 == 0, r.window, label) for i, r in enumerate(rows)]
+    harmless, secret = ([r.window for r in smallest_hashes(
+        findings.where(F.col("label") == label), "window", most).collect()] for label in (0, 1))
+    if len(harmless) < 8:
+        return None
+    chosen = [(i % 4 == 0, w, y) for group, y in (
+        (harmless, 0), (secret, 1), (generated_keys(harmless), 1)) for i, w in enumerate(group)]
     held = [(w, y) for is_held, w, y in chosen if is_held]
     used = [(w, y) for is_held, w, y in chosen if not is_held]
     # Each finding is also shown without its surroundings, so that the secret's own characters

@@ -9,7 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans import calls, employees, quality, reports, retail, speed, stocks, words
+from tallyloom.plans import (
+    calls,
+    employees,
+    forecasts,
+    payroll,
+    prices,
+    quality,
+    reports,
+    retail,
+    search,
+    speed,
+    stocks,
+    words,
+)
 from tallyloom.plans.models import vehicle_speed_clusters as _speed_clusters
 from tallyloom.plans.models import volume_anomalies as _volume_anomalies
 from tallyloom.session import scratch_path
@@ -54,6 +67,17 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     return words.approx_top_words(_t(spark, root, "corpus_lines"))
 
 
+def phrase_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return words.phrase_candidates(_t(spark, root, "corpus_lines"))
+
+
+def search_index(spark: SparkSession, root: str) -> DataFrame:
+    """The word index, written in the folders that :func:`tallyloom.plans.search.find_word` reads."""
+    path = scratch_path(spark, "search-index")
+    search.write_index(search.search_index(_t(spark, root, "corpus_lines")), path)
+    return search.read_index(spark, path)
+
+
 # Quotes and stock details ---------------------------------------------------------------------
 
 def ingest_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -128,6 +152,18 @@ def volume_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     return _volume_anomalies(stocks.symbol_daily_volume(_t(spark, root, "quote_lines")))
 
 
+def stock_monthly_bars(spark: SparkSession, root: str) -> DataFrame:
+    return prices.stock_monthly_bars(_t(spark, root, "quote_lines"))
+
+
+def stock_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return prices.stock_backtest(_t(spark, root, "quote_lines"))
+
+
+def volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return prices.volume_reconciliation(_t(spark, root, "quote_lines"), _t(spark, root, "stock_detail_lines"))
+
+
 # Speed readings -------------------------------------------------------------------------------
 
 def ingest_speed_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -158,6 +194,10 @@ def vehicle_speed_clusters(spark: SparkSession, root: str) -> DataFrame:
     return _speed_clusters(speed.ingest_speed_readings(_t(spark, root, "speed_lines")))
 
 
+def camera_trips(spark: SparkSession, root: str) -> DataFrame:
+    return speed.camera_trips(_t(spark, root, "speed_lines"))
+
+
 # Calls ----------------------------------------------------------------------------------------
 
 def ingest_calls(spark: SparkSession, root: str) -> DataFrame:
@@ -212,6 +252,22 @@ def call_graph_components(spark: SparkSession, root: str) -> DataFrame:
     return calls.call_graph_components(_t(spark, root, "call_lines"))
 
 
+def call_graph_rank(spark: SparkSession, root: str) -> DataFrame:
+    return calls.call_graph_rank(_t(spark, root, "call_lines"))
+
+
+def call_triangles(spark: SparkSession, root: str) -> DataFrame:
+    return calls.call_triangles(_t(spark, root, "call_lines"))
+
+
+def peak_concurrent_calls(spark: SparkSession, root: str) -> DataFrame:
+    return calls.peak_concurrent_calls(_t(spark, root, "call_lines"))
+
+
+def caller_churn_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.caller_churn_forecast(_t(spark, root, "call_lines"))
+
+
 # Employees ------------------------------------------------------------------------------------
 
 def load_salaries(spark: SparkSession, root: str) -> DataFrame:
@@ -249,6 +305,14 @@ def repeated_employees(spark: SparkSession, root: str) -> DataFrame:
     return employees.repeated_employees(_t(spark, root, "employee_lines"))
 
 
+def department_payroll(spark: SparkSession, root: str) -> DataFrame:
+    return payroll.department_payroll(_t(spark, root, "employee_lines"), _t(spark, root, "salary_lines"))
+
+
+def salary_history(spark: SparkSession, root: str) -> DataFrame:
+    return payroll.salary_history(_t(spark, root, "salary_lines"))
+
+
 # Retail ---------------------------------------------------------------------------------------
 
 def ingest_pos(spark: SparkSession, root: str) -> DataFrame:
@@ -321,6 +385,14 @@ def text_report_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return reports.text_report_roundtrip(spark, rows, scratch_path(spark, "report"))
 
 
+def item_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    return retail.item_abc_classes(_t(spark, root, "pos_lines"))
+
+
+def store_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.store_sales_forecast(_t(spark, root, "pos_lines"))
+
+
 # Data quality ---------------------------------------------------------------------------------
 
 def _lookups(spark: SparkSession, root: str):

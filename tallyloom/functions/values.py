@@ -15,13 +15,12 @@ from tallyloom.functions._cols import as_col
 # An optional sign, then ASCII digits only; the range check is the cast to 64 bits.
 LONG_PATTERN = r"\A[+-]?[0-9]+\z"
 
-# Java's float syntax within optional spaces: an optional sign, then NaN,
-# Infinity, or decimal digits with an optional exponent and an optional f/F/d/D suffix.
-# Hexadecimal floats are not accepted.
-FLOAT_PATTERN = (
-    r"\A\x20*[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-    r"(?:[eE][+-]?[0-9]+)?[fFdD]?)\x20*\z"
-)
+# Java's float syntax: an optional sign, then NaN, Infinity, or decimal digits with an optional
+# exponent and an optional f/F/d/D suffix. Hexadecimal floats are not accepted.
+FLOAT_PATTERN = (r"[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+                 r"(?:[eE][+-]?[0-9]+)?[fFdD]?)")
+# Characters allowed around a number: spaces, or all that Java trims.
+SPACES, CONTROLS = r"\x20", r"\x00-\x20"
 
 # Exactly yyyy-MM-dd HH:mm:ss with two-digit parts.
 TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -29,6 +28,7 @@ DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A money amount: optional sign, 1 to 10 digits, optionally a point and 1 or 2 digits.
 PRICE_PATTERN = r"\A[+-]?[0-9]{1,10}(?:\.[0-9]{1,2})?\z"
+UNSIGNED_PRICE_PATTERN = r"\A[0-9]{1,10}(?:\.[0-9]{1,2})?\z"
 PRICE_TYPE = "decimal(12,2)"
 
 # A yyyy-MM-dd segment of a path, such as quotes/2016-03-04/part-000.csv.
@@ -41,13 +41,14 @@ def strict_long(c: Column | str) -> Column:
     return F.when(c.rlike(LONG_PATTERN), c.try_cast("long"))
 
 
-def java_float(c: Column | str) -> Column:
+def java_float(c: Column | str, padding: str = SPACES) -> Column:
     """A 32-bit float in Java's decimal syntax (NaN and infinities kept), else null.
 
-    The text is rounded once, straight to float, so ``65.000001`` becomes ``65.0``.
+    The number may stand between characters of the class ``padding``. The text is rounded once,
+    straight to float, so ``65.000001`` becomes ``65.0``.
     """
-    c = as_col(c)
-    return F.when(c.rlike(FLOAT_PATTERN), c.try_cast("float"))
+    number = F.regexp_extract(as_col(c), rf"\A[{padding}]*({FLOAT_PATTERN})[{padding}]*\z", 1)
+    return number.try_cast("float")
 
 
 def strict_timestamp(c: Column | str) -> Column:
@@ -66,10 +67,13 @@ def strict_date(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def price_decimal(c: Column | str) -> Column:
-    """A price with at most two decimals as ``decimal(12,2)``, else null."""
+def price_decimal(c: Column | str, signed: bool = True) -> Column:
+    """A price with at most two decimals as ``decimal(12,2)``, else null.
+
+    A leading sign is accepted only if ``signed``.
+    """
     c = as_col(c)
-    return F.when(c.rlike(PRICE_PATTERN), c.try_cast(PRICE_TYPE))
+    return F.when(c.rlike(PRICE_PATTERN if signed else UNSIGNED_PRICE_PATTERN), c.try_cast(PRICE_TYPE))
 
 
 def elapsed_minutes(start: Column | str, end: Column | str) -> Column:

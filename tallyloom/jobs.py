@@ -26,8 +26,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.values import CONTROLS
 from tallyloom.operators.validate import rejected_rows
-from tallyloom.plans import calls, employees, retail, speed, stocks, words
+from tallyloom.plans import calls, employees, payroll, retail, speed, stocks, words
 from tallyloom.plans.records import (
     parse_calls,
     parse_quantities,
@@ -49,12 +50,15 @@ class ReportJob:
     columns: list[str]
     sep: str = "\t"
     order_by: list[str] | None = None
-    rejects: Callable[[DataFrame], DataFrame] | None = None
+    # The lines set aside, from the input and the lookups.
+    rejects: Callable[..., DataFrame] | None = None
     lookups: list[str] = field(default_factory=list)
     # Columns printed as 32-bit floats, as the legacy reports printed them.
     as_float: tuple[str, ...] = ()
     # A check run on the inputs before anything is written; it raises to stop the job.
     precheck: Callable[..., None] | None = None
+    # Whether the job orders its input by line.
+    numbered: bool = False
 
     def printed(self) -> list:
         return [F.col(c).cast("float") if c in self.as_float else c for c in self.columns]
@@ -83,7 +87,7 @@ JOBS: dict[str, ReportJob] = {
     # The percentage prints as a 32-bit float, as the legacy report did: 33.333332.
     "speeding_percent": ReportJob(
         speed.speeding_percent, ["vehicle_id", "pct_over"], order_by=["vehicle_id"],
-        rejects=lambda lines: rejected_rows(parse_speed_readings(lines)), as_float=("pct_over",)),
+        rejects=lambda lines: rejected_rows(parse_speed_readings(lines, CONTROLS)), as_float=("pct_over",)),
     "heavy_callers": ReportJob(
         calls.heavy_callers, ["caller", "total_minutes"], sep=",", order_by=["caller"],
         rejects=_flagged_call_rejects),
@@ -99,6 +103,10 @@ JOBS: dict[str, ReportJob] = {
     "enrich_store_state": ReportJob(
         retail.enrich_store_state, ["line", "state"], sep=",", lookups=["stores"],
         precheck=retail.check_known_stores),
+    "department_payroll": ReportJob(
+        payroll.department_payroll, ["dept", "month", "n_employees", "n_unpaid", "payroll"], sep=",",
+        order_by=["dept", "month"], rejects=payroll.payroll_rejects, lookups=["salaries"],
+        numbered=True),
     "employee_text_report": ReportJob(
         employees.employee_text_report, ["value"], sep=",",
         lookups=["salaries", "designations"]),
@@ -152,7 +160,7 @@ def run_job(spark: SparkSession, name: str, input_path: str, output: str,
         run_table_job(spark, name, input_path, output, rejects, fmt)
         return
     job = JOBS[name]
-    main = read_lines(spark, input_path, fmt)
+    main = read_lines(spark, input_path, fmt, numbered=job.numbered)
     # Lookups need line numbers: the last line of a key wins.
     sides = [read_lines(spark, (lookups or {})[k], fmt, numbered=True) for k in job.lookups]
     if job.precheck is not None:
@@ -160,7 +168,7 @@ def run_job(spark: SparkSession, name: str, input_path: str, output: str,
     report = job.build(main, *sides)
     write_report(report, output, cols=job.printed(), sep=job.sep, order_by=job.order_by)
     if rejects is not None and job.rejects is not None:
-        write_report(job.rejects(main), rejects, cols=["file", "line_no", "reason", "line"],
+        write_report(job.rejects(main, *sides), rejects, cols=["file", "line_no", "reason", "line"],
                      sep=",")
 
 

@@ -8,16 +8,20 @@ not). Every table row counts, exact repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import field, n_fields, with_fields
 from tallyloom.functions.values import utc_date_of
 from tallyloom.operators.filters import filter_equals, having_at_least
 from tallyloom.operators.graph import connected_components
+from tallyloom.operators.page_rank import page_ranks
+from tallyloom.operators.running import running_totals
+from tallyloom.operators.triangles import triangle_counts
 from tallyloom.operators.validate import rejected_rows, valid_rows
 from tallyloom.plans.records import parse_calls
 from tallyloom.plans.words import DISTINCT_LG_ENTRIES
+from tallyloom.session import stored
 
 CALL_COLUMNS = ["file", "line_no", "caller", "callee", "start_ts", "end_ts", "flag", "minutes",
                 "loaded_at"]
@@ -149,3 +153,55 @@ def call_graph_components(lines: DataFrame) -> DataFrame:
     """
     return connected_components(call_links(lines), "src", "dst").select(
         F.col("node").alias("number"), "component", "component_size")
+
+
+def call_graph_rank(lines: DataFrame) -> DataFrame:
+    """``number, rank``: importance of each phone number in the directed call graph (PageRank)."""
+    return page_ranks(call_links(lines), "src", "dst").select(F.col("node").alias("number"), "rank")
+
+
+def call_triangles(lines: DataFrame) -> DataFrame:
+    """``number, n_contacts, n_triangles, clustering``: how closely a number's contacts are linked."""
+    return triangle_counts(call_links(lines), "src", "dst").withColumnRenamed("node", "number")
+
+
+def peak_concurrent_calls(lines: DataFrame) -> DataFrame:
+    """``hour_start, peak_calls, peak_at``: most calls in progress at one moment of each UTC hour.
+
+    A call is in progress from its start up to, but not including, its end, and calls begun in
+    earlier hours count. Hours in which no call starts have no row. Lines loaded twice count once.
+
+    Calls are turned into changes per second. The calls still open when an hour begins are a running
+    total over hours, and within an hour at most 3600 changes are added up, so the work per task
+    does not grow with the number of calls.
+    """
+    calls = (valid_rows(parse_calls(lines), ["file", "line_no", "start_ts", "end_ts"])
+             .where("end_ts > start_ts").dropDuplicates(["file", "line_no"])
+             .select(F.unix_seconds("start_ts").alias("start"), F.unix_seconds("end_ts").alias("end")))
+
+    def hour_of(second):
+        return second - F.pmod(second, F.lit(3600))
+
+    def change(second, opened: int, started: int):
+        return F.struct(second.alias("second"), F.lit(opened).alias("opened"),
+                        F.lit(started).alias("started"))
+
+    # The hour's first second has a row too, since the peak may be what earlier hours left open.
+    start = F.col("start")
+    changes = stored(calls.select(F.inline(F.array(
+        change(start, 1, 1), change(F.col("end"), -1, 0), change(hour_of(start), 0, 0))))
+        .groupBy("second").agg(F.sum("opened").alias("opened"), F.sum("started").alias("started"))
+        .withColumn("hour", hour_of(F.col("second"))), "changes")
+    hours = running_totals(changes.groupBy("hour").agg(
+        F.sum("opened").alias("hour_opened"), F.sum("started").alias("hour_started")),
+        [F.col("hour")], {"open_after": "hour_opened"})
+    busy = hours.where("hour_started > 0").select(
+        "hour", (F.col("open_after") - F.col("hour_opened")).alias("open_before"))
+    so_far = F.sum("opened").over(Window.partitionBy("hour").orderBy("second"))
+    moments = changes.join(busy, "hour").select(
+        "hour", "second", (F.col("open_before") + so_far).alias("in_progress"))
+    peak = F.max(F.struct("in_progress", (-F.col("second")).alias("earliest")))
+    return moments.groupBy("hour").agg(peak.alias("peak")).select(
+        F.timestamp_seconds("hour").alias("hour_start"),
+        F.col("peak.in_progress").alias("peak_calls"),
+        F.timestamp_seconds(-F.col("peak.earliest")).alias("peak_at"))

@@ -11,6 +11,8 @@ layout and a ``reason`` that is null for a valid row. Positions count from 0.
 | call records    | 0 caller, 1 callee, 2 start, 3 end, 4 flag              | 5+ fields, start and end valid   |
 | point of sale   | 0 store, 1 item, 2 quantity, 3 unit price, 4 sale time  | see :func:`parse_sales`          |
 | roster          | 0 employee id                                           | always                           |
+| employees       | 0 employee id, 2 department, 4 joining day              | 5 fields, real joining day       |
+| pay             | 0 employee id, 1 amount, 2 effective day                | 3 fields, amount and day valid   |
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import computed_once, field, n_fields, with_fields
 from tallyloom.functions.values import (
+    SPACES,
     elapsed_minutes,
     java_float,
     price_decimal,
@@ -72,10 +75,11 @@ def parse_stock_details(lines: DataFrame) -> DataFrame:
     return df.select(*PROVENANCE, _f(5).alias("stock_key"), "volume", reason.alias("reason"))
 
 
-def parse_speed_readings(lines: DataFrame) -> DataFrame:
+def parse_speed_readings(lines: DataFrame, padding: str = SPACES) -> DataFrame:
     """Speed readings: ``vehicle_id, speed, reading_ts, camera_id``; rejects ``short``,
-    ``bad_speed``. The speed is a 32-bit float, NaN and infinities kept."""
-    df = _typed(lines, {"speed": java_float(_f(1))})
+    ``bad_speed``. The speed is a 32-bit float, NaN and infinities kept, and may stand between
+    characters of the class ``padding``."""
+    df = _typed(lines, {"speed": java_float(_f(1), padding)})
     reason = first_failure([("short", _nf() >= 2), ("bad_speed", F.col("speed").isNotNull())])
     return df.select(*PROVENANCE,
                      _f(0).alias("vehicle_id"), "speed",
@@ -132,3 +136,25 @@ def parse_quantities(lines: DataFrame) -> DataFrame:
 def parse_roster(lines: DataFrame, key: str = "emp_id") -> DataFrame:
     """Any line keyed by its field 0 (``''`` when the line has no field 0)."""
     return _split(lines).select(*PROVENANCE, F.coalesce(_f(0), F.lit("")).alias(key))
+
+
+def parse_employees(lines: DataFrame) -> DataFrame:
+    """Employee lines for payroll: ``emp_id, dept, joined``; rejects ``fields``, ``bad_joined``.
+
+    A line needs exactly 5 fields, since a name with a comma would shift the department.
+    """
+    df = _typed(lines, {"joined": strict_date(_f(4))})
+    reason = first_failure([("fields", _nf() == 5), ("bad_joined", F.col("joined").isNotNull())])
+    return df.select(*PROVENANCE, _f(0).alias("emp_id"), _f(2).alias("dept"), "joined",
+                     reason.alias("reason"))
+
+
+def parse_pay(lines: DataFrame) -> DataFrame:
+    """Salary lines for payroll: ``emp_id, amount, effective_day``; rejects ``fields``,
+    ``bad_amount``, ``bad_day``. A line needs exactly 3 fields, and an amount has no sign."""
+    df = _typed(lines, {"amount": price_decimal(_f(1), signed=False),
+                        "effective_day": strict_date(_f(2))})
+    reason = first_failure([("fields", _nf() == 3), ("bad_amount", F.col("amount").isNotNull()),
+                            ("bad_day", F.col("effective_day").isNotNull())])
+    return df.select(*PROVENANCE, _f(0).alias("emp_id"), "amount", "effective_day",
+                     reason.alias("reason"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.values import utc_date_of
-from tallyloom.operators.aggregates import sorted_values_by_key, sum_by_key
+from tallyloom.operators.aggregates import sorted_values_by_key, sum_by_key, sum_product_by_key
 from tallyloom.operators.lookups import (
     LookupSpec,
     broadcast_if_few_keys,
@@ -24,8 +24,10 @@ from tallyloom.operators.lookups import (
     lookup_left,
     lookup_strict,
 )
+from tallyloom.operators.running import running_totals
 from tallyloom.operators.validate import rejected_rows, valid_rows
 from tallyloom.plans.records import parse_quantities, parse_roster, parse_sales
+from tallyloom.session import stored
 
 STORE_MASTER = LookupSpec("store_master_lines", "state", value_pos=2, min_fields=3)
 
@@ -63,7 +65,7 @@ def item_quantity_sold(lines: DataFrame) -> DataFrame:
 
 def store_total_sales(lines: DataFrame) -> DataFrame:
     """``store_id, total_sales``: exact sum of quantity times unit price."""
-    return ingest_pos(lines).groupBy("store_id").agg(_sales_value().alias("total_sales"))
+    return sum_product_by_key(ingest_pos(lines), "store_id", "qty_sold", "unit_price", "total_sales")
 
 
 def store_item_quantity(lines: DataFrame) -> DataFrame:
@@ -114,6 +116,31 @@ def item_store_reach(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_stores"), F.sum("qty").alias("total_qty"))
 
 
+def item_abc_classes(lines: DataFrame) -> DataFrame:
+    """``item_id, total_sales, sales_rank, cum_share, abc_class``: items by their part of all sales.
+
+    Items are ranked by total sales value, ties by id. ``cum_share`` is the share of all sales made
+    by an item and those above it. Those above an item of class A make less than 80 %, of class B
+    less than 95 %, and the rest are C. Negative totals count as 0 in shares; if no total is above
+    0, shares are null and every item is C. Ranks and shares are running totals over range
+    partitions, so no task holds all items.
+    """
+    totals = ingest_pos(lines).groupBy("item_id").agg(_sales_value().cast("decimal(38,2)")
+                                                      .alias("total_sales"))
+    counted = totals.select("*", F.greatest("total_sales", F.lit(0).cast("decimal(38,2)"))
+                            .alias("counted"), F.lit(1).alias("one"))
+    ranked = stored(running_totals(counted, [F.col("total_sales").desc(), F.col("item_id")],
+                                   {"sales_rank": "one", "reached": "counted"}), "ranked-items")
+    everything = ranked.agg(F.max("reached")).first()[0] or 0
+    above = F.col("reached") - F.col("counted")
+    abc = (F.when(F.lit(everything) <= 0, "C").when(above * 100 < F.lit(80 * everything), "A")
+           .when(above * 100 < F.lit(95 * everything), "B").otherwise("C"))
+    share = F.when(F.lit(everything) > 0,
+                   F.col("reached").cast("double") / F.lit(float(everything) or 1.0))
+    return ranked.select("item_id", "total_sales", "sales_rank", share.alias("cum_share"),
+                         abc.alias("abc_class"))
+
+
 def load_store_master(lines: DataFrame) -> DataFrame:
     """``key, state, file, line_no``: the store-to-state lookup (strict)."""
     check_lookup(lines, STORE_MASTER)

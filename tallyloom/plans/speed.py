@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.fields import computed_once, field, with_fields
+from tallyloom.functions.values import CONTROLS, strict_timestamp
 from tallyloom.operators.aggregates import percent_over, percent_over_by_key
 from tallyloom.operators.validate import rejected_rows, valid_rows
 from tallyloom.plans.records import parse_speed_readings
@@ -17,6 +19,8 @@ READING_COLUMNS = ["file", "line_no", "vehicle_id", "speed", "reading_ts", "came
                    "loaded_at"]
 
 SPEED_LIMIT = 65
+# A pause of this length ends a trip.
+PAUSE_MINUTES = 30
 # Rank error at most n / QUANTILE_ACCURACY: a tenth of the 1 % the report allows.
 QUANTILE_ACCURACY = 1_000
 
@@ -32,8 +36,37 @@ def speed_rejects(lines: DataFrame) -> DataFrame:
 
 
 def speeding_percent(lines: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:
-    """``vehicle_id, pct_over``: share of readings strictly above ``limit``, 0 to 100."""
-    return percent_over_by_key(ingest_speed_readings(lines), "vehicle_id", "speed", limit)
+    """``vehicle_id, pct_over``: share of readings strictly above ``limit``, 0 to 100.
+
+    A speed may be surrounded by spaces and control characters, such as a carriage return.
+    """
+    readings = valid_rows(parse_speed_readings(lines, padding=CONTROLS))
+    return percent_over_by_key(readings, "vehicle_id", "speed", limit)
+
+
+def camera_trips(lines: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
+    """``vehicle_id, started_at, ended_at, n_readings, cameras``: each vehicle's readings by trip.
+
+    A reading ``pause_minutes`` or more after the one before it starts a new trip. A reading needs a
+    vehicle, a camera and a valid time; its speed is not looked at. ``cameras`` lists the readings'
+    cameras in time order, those of the same second in byte order. Lines loaded twice count once:
+    copies fall into the same trip, where a set takes each line once.
+    """
+    times = computed_once(with_fields(lines.select("file", "line_no", "line")),
+                          {"at": strict_timestamp(field("_f", 2))})
+    readings = times.select(
+        field("_f", 0).alias("vehicle_id"), "at",
+        F.struct("at", field("_f", 3).alias("camera"), "file", "line_no").alias("reading")).where(
+        "vehicle_id != '' AND reading.camera != '' AND at IS NOT NULL")
+    # Times are whole seconds, so a gap half a second short of the pause separates exactly.
+    gap = F.session_window("at", f"{pause_minutes * 60_000 - 500} milliseconds")
+    trips = readings.groupBy("vehicle_id", gap).agg(
+        F.sort_array(F.collect_set("reading")).alias("readings"))
+    return trips.select(
+        "vehicle_id", F.get("readings", F.lit(0))["at"].alias("started_at"),
+        F.element_at("readings", -1)["at"].alias("ended_at"),
+        F.size("readings").cast("long").alias("n_readings"),
+        F.col("readings.camera").alias("cameras"))
 
 
 def speeding_percent_by_camera(lines: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyloom.functions.tokens import tokens
-from tallyloom.functions.values import utc_date_of
+from tallyloom.functions.values import CONTROLS, utc_date_of
 from tallyloom.operators.lookups import LookupSpec, lookup_fields
 from tallyloom.operators.validate import REJECT_COLUMNS
 from tallyloom.plans import calls, employees, retail, speed, stocks
@@ -125,7 +125,7 @@ HEAVY_CALLERS = RunningAggregate(
     schema=_schema("caller string, total_minutes bigint"))
 
 SPEEDING_PERCENT = RunningAggregate(
-    state=lambda lines: _valid(parse_speed_readings(lines)).groupBy("vehicle_id").agg(
+    state=lambda lines: _valid(parse_speed_readings(lines, CONTROLS)).groupBy("vehicle_id").agg(
         F.count_if((F.col("speed") > F.lit(speed.SPEED_LIMIT)) & ~F.isnan("speed")).alias("n_over"),
         F.count(F.lit(1)).alias("n_readings")),
     keys=["vehicle_id"],

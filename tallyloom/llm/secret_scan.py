@@ -11,6 +11,7 @@ needed to find the required share of the held-out secrets.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 from collections.abc import Callable, Iterator
@@ -74,19 +75,31 @@ def candidates(text: str, taken: list[Span]) -> list[tuple[int, int]]:
 
     An assignment ends a run. A run that goes on around another match is judged as a whole.
     """
-    out = []
-    assigned = [(a, b) for kind, a, b in taken if kind == "assign"]
+    # Spans of a kind are in order and apart, so only the last one to begin by a place can hold it.
+    spans = {kind: [(a, b) for k, a, b in taken if k == kind] for kind in KINDS}
+    assigned = spans["assign"]
+    out, nearest = [], 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        for a, b in assigned:
-            if a < end and start < b:
-                start, end = (start, a) if start < a else (b, end)
+        while nearest < len(assigned) and assigned[nearest][1] <= start:
+            nearest += 1
+        near = nearest
+        while near < len(assigned) and assigned[near][0] < end:
+            a, b = assigned[near]
+            start, end = (start, a) if start < a else (b, end)
+            near += 1
         if end - start >= 8 and KEY_LIKE.search(text, start, end) and not any(
-                a <= start and end <= b for _, a, b in taken):
+                _held(start, end, of_kind) for of_kind in spans.values()):
             out.append((start, end))
     return out
 
 
+def _held(start: int, end: int, spans: list[tuple[int, int]]) -> bool:
+    """Whether one of the spans, in order and apart, holds all from ``start`` to ``end``."""
+    at = bisect.bisect_right(spans, start, key=lambda span: span[0]) - 1
+    return at >= 0 and end <= spans[at][1]
+
+
 def windows(text: str, start: int, end: int) -> list[str]:
     """The pieces of a candidate, each with its surroundings. U+0001 marks the candidate's ends."""
     out = []
@@ -300,8 +313,11 @@ def mask_secrets(docs: DataFrame, network: CharNetwork | None = None) -> DataFra
     def masked(texts: pd.Series) -> pd.Series:
         out = []
         for text, spans in zip(texts, _all_spans([t or "" for t in texts], network)):
-            for start, end in _values(text, spans) if spans else []:
-                text = text[:start] + "*" * (end - start) + text[end:]
-            out.append(text)
+            pieces, at = [], 0
+            for start, end in sorted(_values(text, spans)) if spans else []:
+                if end > at:
+                    pieces += [text[at:start], "*" * (end - max(start, at))]
+                    at = end
+            out.append("".join([*pieces, text[at:]]) if pieces else text)
         return pd.Series(out, dtype=object)
     return docs.withColumn("text", masked("text"))

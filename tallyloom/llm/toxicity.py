@@ -24,12 +24,15 @@ from tallyloom.llm.words import (
     text_bytes,
     word_spans,
 )
+from tallyloom.session import stored
 
 WINDOW, STEP = 32, 24
 SIZE, HIDDEN = 8, 8
 BUCKETS = 1 << 13
 # Labelled texts used for training: at most this many of each label, chosen by a hash.
 MOST_LABELLED = 1200
+# Longest text used for training, in characters.
+LONGEST_LABELLED = 20_000
 STEPS, BATCH, RATE = 400, 48, 0.01
 # Words and runs of characters enter as zeros unless the shares of toxic and of other texts that
 # hold them differ by this many standard errors. The rest would only tell the training texts apart.
@@ -233,13 +236,28 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> Weights:
     return w
 
 
-def train_on(labelled: DataFrame, most: int = MOST_LABELLED) -> Weights | None:
-    """Weights from ``labelled (text, toxic)``, or None when a label is missing.
+def training_texts(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED,
+                   longest: int = LONGEST_LABELLED) -> list[list[str]]:
+    """Texts of ``docs (doc_id, text)`` labelled 0 and 1 in ``labels (doc_id, toxic)``.
 
-    At most ``most`` distinct texts of each label are used, those with the smallest hashes.
+    At most ``most`` distinct texts of each label and of up to ``longest`` characters are taken,
+    chosen by a hash. Only hashes are joined to the labels; the chosen ones, few enough for every
+    task, then pick their texts where those lie.
     """
-    chosen = [[r.text for r in smallest_hashes(labelled.where(F.col("toxic") == label), "text",
+    texts = docs.where(F.length("text") <= longest).select("doc_id", "text",
+                                                           F.xxhash64("text").alias("hash"))
+    labelled = stored(texts.select("doc_id", "hash").join(labels, "doc_id").select("hash", "toxic"),
+                      "labelled")
+    chosen = [[r.hash for r in smallest_hashes(labelled.where(F.col("toxic") == label), "hash",
                                                most).collect()] for label in (0, 1)]
+    wanted = docs.sparkSession.createDataFrame([(h,) for h in {*chosen[0], *chosen[1]}], "hash long")
+    found = dict(texts.join(F.broadcast(wanted), "hash").groupBy("hash").agg(F.min("text")).collect())
+    return [[found[h] for h in hashes] for hashes in chosen]
+
+
+def train_on(docs: DataFrame, labels: DataFrame) -> Weights | None:
+    """Weights learnt from :func:`training_texts`, or None when there are none of a label."""
+    chosen = training_texts(docs, labels)
     if not all(chosen):
         return None
     return train(chosen[0] + chosen[1], np.repeat([0.0, 1.0], [len(texts) for texts in chosen]))
@@ -258,7 +276,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int =
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
     rows = docs.select("doc_id", (fold == held_out).alias("held_out"), "text")
     known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
-    weights = train_on(rows.where("NOT held_out AND text IS NOT NULL").join(known, "doc_id"))
+    weights = train_on(rows.where("NOT held_out"), known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=1 << 20):

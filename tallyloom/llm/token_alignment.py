@@ -38,7 +38,7 @@ PIECE_CHARS = 1 << 20
 # Neighbouring fragments joined at a time.
 FAN_IN = 8
 # Words whose alignment a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 # Words tokenized in one call.
 PER_CALL = 200
 # Most token pairs (two ids, a count and a mark each, about 50 bytes) sent to every executor.
@@ -86,6 +86,7 @@ class Aligner:
         self.b_bytes = [_piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.vocab_size())]
         self.a_sizes = np.array([len(t) for t in self.a_bytes])
         self.b_sizes = np.array([len(t) for t in self.b_bytes])
+        self.numbers = [str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
         self._forget()
 
     def _forget(self) -> None:
@@ -105,9 +106,10 @@ class Aligner:
 
     def _learn(self, words: list[str]) -> None:
         """Align words not met before and remember them."""
-        safe = [w for w in words if SAFE_ENDS.fullmatch(w)]
-        calls = [safe[i:i + PER_CALL] for i in range(0, len(safe), PER_CALL)]
-        calls += [[w] for w in words if not SAFE_ENDS.fullmatch(w)]
+        safe, alone = [], []
+        for w in words:
+            (safe if SAFE_ENDS.fullmatch(w) else alone).append(w)
+        calls = [safe[i:i + PER_CALL] for i in range(0, len(safe), PER_CALL)] + [[w] for w in alone]
         good, bad, ids_a, ids_b = [], [], [], []
         while calls:
             texts = [" ".join(call) for call in calls]
@@ -147,7 +149,7 @@ class Aligner:
         of_word = np.searchsorted(word_ends, closes)
         counts = np.stack([np.bincount(of_word, w, len(words)) for w in
                            (n_a, n_b, np.ones(len(closes)), n_a * n_b)], axis=1).astype(np.int64)
-        texts_a, texts_b = a.astype(str).tolist(), b.astype(str).tolist()
+        texts_a, texts_b = [[self.numbers[i] for i in ids.tolist()] for ids in (a, b)]
         groups, at_a, at_b = [], 0, 0
         for i, j in zip(np.cumsum(n_a).tolist(), np.cumsum(n_b).tolist()):
             groups.append(f"{','.join(texts_a[at_a:i])}|{','.join(texts_b[at_b:j])}")

@@ -76,6 +76,42 @@ def test_passages_are_found_at_any_offset(corpus, odd_rows):
         assert texts[r.doc_id][r.start:r.end] in texts[r.doc_id ^ 1]
 
 
+def shared_words(texts, size):
+    """``(doc_id, word number)`` of all words in a run of ``size`` words that another text holds."""
+    holders = collections.defaultdict(set)
+    for i, words in texts.items():
+        for k in range(len(words) - size + 1):
+            holders[tuple(words[k:k + size])].add(i)
+    return {(i, k + j) for i, words in texts.items() for k in range(len(words) - size + 1)
+            if len(holders[tuple(words[k:k + size])]) > 1 for j in range(size)}
+
+
+def test_passages_match_brute_force(corpus, odd_rows):
+    rng = random.Random(12)
+    texts = {}
+    for number in range(100, 160):
+        words = prose(rng, rng.randrange(40, 400))
+        for _ in range(rng.randrange(4) if texts else 0):  # quotes, nested and side by side
+            other = texts[rng.choice(list(texts))]
+            start = rng.randrange(len(other))
+            at = rng.randrange(len(words))
+            words[at:at] = other[start:start + rng.randrange(150)]
+        texts[number] = words
+    for number in range(160, 180):  # copies, whole, cut short or with a few changed words
+        words = list(texts[number - 50])
+        for _ in range(number % 4):
+            words[rng.randrange(len(words))] = "changed"
+        texts[number] = words[:len(words) - number % 3 * 10]
+    docs = corpus(*[(i, " ".join(words), "a") for i, words in texts.items()])
+    found = set()
+    for r in repeated_passages(docs.unionByName(docs).unionByName(odd_rows)).collect():
+        text = " ".join(texts[r.doc_id]).encode()
+        first = text[:r.start].count(b" ")
+        assert text[r.start:r.end].count(b" ") + 1 == r.n_words
+        found |= {(r.doc_id, first + k) for k in range(r.n_words)}
+    assert shared_words(texts, 60) <= found <= shared_words(texts, 20)
+
+
 def test_passages_end_at_the_exact_shared_words(corpus):
     rng = random.Random(8)
     words, passage = prose(rng, 80), " ".join(prose(rng, 60))

@@ -2,7 +2,6 @@
 
 Sources are folders into which line tables arrive as Parquet files; files are taken in arrival
 (modification-time) order. Progress and operator state live in a checkpoint folder, so a stopped
-job resumes where it left off. Outputs are written per micro-batch into new folders and
-committed by a marker row; readers take one committed attempt per batch, so a batch replayed
-after a failure is neither lost nor counted twice (see :mod:`tallyloom.streaming.tables`).
+job resumes where it left off. A batch replayed after a failure is neither lost nor counted twice
+(see :mod:`tallyloom.streaming.jobs`).
 """

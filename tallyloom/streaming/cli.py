@@ -6,11 +6,11 @@
         --checkpoint /ckpt/salary --result /out/salary --rejects /out/salary_short
     python -m tallyloom.streaming.cli ingest_pos --source /in/pos \\
         --checkpoint /ckpt/pos --result /out/sales --rejects /out/sales_rejected
-    python -m tallyloom.streaming.cli heavy_callers --compact --result /out/heavy
 
 On a cluster, submit this file with ``spark-submit --py-files tallyloom.zip``. Run it on a
 schedule: each run takes only the files that arrived since the last one. Keep the
-same checkpoint folder for a job; a new folder starts it from the beginning.
+same checkpoint folder for a job; a new folder starts it from the beginning
+and needs a new result folder.
 """
 
 from __future__ import annotations
@@ -29,23 +29,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyloom.streaming.cli",
                                      description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=names)
-    parser.add_argument("--source")
-    parser.add_argument("--checkpoint")
+    parser.add_argument("--source", required=True)
+    parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--result", required=True)
     parser.add_argument("--rejects")
     parser.add_argument("--files-per-batch", type=int, default=jobs.FILES_PER_BATCH)
     parser.add_argument("--format", choices=["parquet", "text"], default="parquet",
                         help="line tables (default) or plain text files, for running totals")
-    parser.add_argument("--compact", action="store_true",
-                        help="fold a running job's change log into a snapshot and stop")
     args = parser.parse_args(argv)
-    if args.compact:
-        if args.job not in jobs.RUNNING:
-            parser.error("--compact applies to running totals and lookup upserts")
-        jobs.compact_running_aggregate(build_session(), args.job, args.result)
-        return
-    if not args.source or not args.checkpoint:
-        parser.error("--source and --checkpoint are required")
     needs_rejects = args.job in UPSERTS or args.job in INGESTS
     if needs_rejects and not args.rejects:
         parser.error(f"{args.job} needs --rejects")

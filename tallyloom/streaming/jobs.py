@@ -8,10 +8,11 @@ only the files that arrived since. No watermark is set, so late lines are always
 state keeps one row per key, spread over the state store's partitions.
 
 Running totals use Spark's streaming aggregation in update mode: the state store holds the
-totals and each micro-batch appends only the totals that changed to a change log, so its cost
-follows its own input rather than the size of the result. Reading takes each key's latest
-change. Ingestion jobs drop repeated ``(file, line_no)`` positions with streaming
-deduplication and append each batch's rows and rejects as a committed batch.
+totals and each micro-batch appends only the totals that changed, with its batch id, so its cost
+follows its own input rather than the size of the result. Reading takes each key's latest row. A
+batch replayed after a failure appends the same rows with the same id, which changes nothing.
+Ingestion jobs drop repeated ``(file, line_no)`` positions with streaming deduplication and write
+through Spark's Parquet sink, which takes every batch exactly once.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from tallyloom.operators.validate import REJECT_COLUMNS
 from tallyloom.plans import calls, employees, retail, speed, stocks
 from tallyloom.plans.records import parse_calls, parse_quotes, parse_sales, parse_speed_readings
 from tallyloom.sources.tables import LINE_SCHEMA
-from tallyloom.streaming.tables import BatchLog, ChangeLog
 
 # Enough that a backlog of many files takes few micro-batches; each batch has a fixed cost.
 FILES_PER_BATCH = 1000
@@ -70,24 +70,15 @@ class RunningAggregate:
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def _run_changelog(spark: SparkSession, source: str, checkpoint: str, result: str,
-                   job: RunningAggregate, files_per_batch: int, fmt: str = "parquet") -> None:
-    """Run ``job`` in update mode: each micro-batch appends only the keys whose totals changed,
-    so a batch costs its own changes rather than the whole result."""
-    log = ChangeLog(result, job.flat_schema, job.keys)
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        log.write(job.flat(batch), batch_id)
-
-    query = (job.state(read_line_stream(spark, source, files_per_batch, fmt))
-             .writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(append_changes)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
 
 
+def _write_arrived(rows: DataFrame, checkpoint: str, path: str) -> None:
+    """Append the rows that arrived since the last run to the Parquet table at ``path``."""
+    (rows.writeStream.format("parquet").option("path", path)
+     .option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 _TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(),
@@ -205,38 +196,36 @@ def run_running_aggregate(spark: SparkSession, job: str, source: str, checkpoint
     """
     if fmt == "text" and job in ("salary_upsert", "store_master_upsert"):
         raise ValueError(f"{job} orders lines by position and needs line tables as input")
-    _run_changelog(spark, source, checkpoint, result, RUNNING[job], files_per_batch, fmt)
-
-
-def read_running_aggregate(spark: SparkSession, job: str, result: str) -> DataFrame:
-    """The current result of the running job ``job``: the latest change of every key."""
     spec = RUNNING[job]
-    current = spec.finish(ChangeLog(result, spec.flat_schema, spec.keys).current(spark))
-    return current.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+    # An empty table, if there is none yet, so that it can be read before any line arrives.
+    spark.createDataFrame([], _with_batch(spec.flat_schema)).write.mode("ignore").parquet(result)
 
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        (spec.flat(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("append").parquet(result))
 
-def compact_running_aggregate(spark: SparkSession, job: str, result: str) -> int | None:
-    """Fold the change log of ``job`` into a snapshot, so reads no longer scan every batch.
+    (spec.state(read_line_stream(spark, source, files_per_batch, fmt))
+     .writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+     .foreachBatch(append_changes).trigger(availableNow=True).start().awaitTermination())
 
-    Safe while the job runs: later batches are applied on top of the snapshot.
-    """
+
+def read_running_aggregate(spark: SparkSession, job: str, result: str) -> DataFrame:
+    """The current result of the running job ``job``: the latest row of every key."""
     spec = RUNNING[job]
-    return ChangeLog(result, spec.flat_schema, spec.keys).compact(spark)
+    rows = spark.read.schema(_with_batch(spec.flat_schema)).parquet(result)
+    values = [c for c in spec.flat_schema.names if c not in spec.keys]
+    latest = rows.groupBy(*spec.keys).agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
+    current = spec.finish(latest.select(*spec.keys, "_latest.*"))
+    return current.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
 
 
 def _set_aside_short(spark: SparkSession, source: str, checkpoint: str, rejects: str,
                      spec: LookupSpec, files_per_batch: int) -> None:
-    log = BatchLog(rejects, _schema("file string, line_no bigint, line string, reason string"))
-
-    def write_rejects(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-
     short = (lookup_fields(read_line_stream(spark, source, files_per_batch), spec)
              .where(F.col("n_fields") < spec.min_fields)
              .dropDuplicates(["file", "line_no"])
              .select("file", "line_no", "line", F.lit("short").alias("reason")))
-    (short.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_rejects)
-     .trigger(availableNow=True).start().awaitTermination())
+    _write_arrived(short, checkpoint, rejects)
 
 
 def run_lookup_upsert(spark: SparkSession, job: str, source: str, checkpoint: str,
@@ -277,28 +266,23 @@ def run_incremental_ingest(spark: SparkSession, kind: str, source: str, checkpoi
     """Ingest newly arrived lines of ``kind`` (``quotes`` or ``pos``) exactly once per position.
 
     A ``(file, line_no)`` already seen in an earlier batch or run adds nothing, so a file loaded
-    twice is ingested once. Valid rows go to ``table`` and rejects to ``rejects``.
+    twice is ingested once. Valid rows go to ``table`` and rejects to ``rejects``, each with its own
+    progress, so that each remembers only its own positions.
     """
     spec = INGESTS[kind]
-    typed, rejected = BatchLog(table, spec.schema), BatchLog(rejects, REJECT_SCHEMA)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Two writes read the batch; keep it rather than recompute it.
-        parsed = spec.parse(batch).persist()
-        typed.write(parsed.where(F.col("reason").isNull()).select(*spec.columns), batch_id)
-        rejected.write(parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
-                       batch_id)
-        parsed.unpersist()
-
-    fresh = read_line_stream(spark, source, files_per_batch).dropDuplicates(["file", "line_no"])
-    (fresh.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-     .trigger(availableNow=True).start().awaitTermination())
+    parsed = spec.parse(read_line_stream(spark, source, files_per_batch))
+    outputs = {"table": (F.col("reason").isNull(), spec.columns, table),
+               "rejects": (F.col("reason").isNotNull(), REJECT_COLUMNS, rejects)}
+    for name, (wanted, columns, path) in outputs.items():
+        fresh = parsed.where(wanted).select(*columns).dropDuplicates(["file", "line_no"])
+        _write_arrived(fresh, f"{checkpoint.rstrip('/')}/{name}", path)
 
 
 def read_ingested(spark: SparkSession, kind: str, table: str) -> DataFrame:
     """The typed table built by :func:`run_incremental_ingest`."""
-    return BatchLog(table, INGESTS[kind].schema).read(spark)
+    return spark.read.schema(INGESTS[kind].schema).parquet(table)
 
 
 def read_ingest_rejects(spark: SparkSession, rejects: str) -> DataFrame:
-    return BatchLog(rejects, REJECT_SCHEMA).read(spark)
+    """The lines set aside by an ingestion or a lookup upsert, with the reason."""
+    return spark.read.schema(REJECT_SCHEMA).parquet(rejects)

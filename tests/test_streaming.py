@@ -28,6 +28,15 @@ def _paths(scratch):
     return (f"{scratch}/source", f"{scratch}/checkpoint", f"{scratch}/result")
 
 
+def _forget_last_commit(checkpoint):
+    """Leave the checkpoint as after a crash between a batch's write and its commit."""
+    last = max(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    os.remove(last)
+    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
 def test_word_count_resumes_and_equals_batch(spark, scratch):
     source, ckpt, result = _paths(scratch)
     first = [("c/a.txt", 1, "to be or"), ("c/a.txt", 2, "not to be")]
@@ -49,12 +58,7 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     _drop(spark, source, 0, rows[:1])
     _drop(spark, source, 1, rows[1:])
     jobs.run_running_aggregate(spark, "heavy_callers", f"{source}/*", ckpt, result, 1)
-    # Forget that the last batch committed, as after a crash between its write and its commit.
-    last = max(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
-    os.remove(last)
-    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
-    if os.path.exists(checksum):
-        os.remove(checksum)
+    _forget_last_commit(ckpt)
     jobs.run_running_aggregate(spark, "heavy_callers", f"{source}/*", ckpt, result, 1)
     got = _rows(jobs.read_running_aggregate(spark, "heavy_callers", result))
     assert got == [("A", 70)]
@@ -82,7 +86,7 @@ def test_lookup_upsert_last_line_wins_and_short_lines_set_aside(spark, scratch):
                            f"{scratch}/rejects", 1)
     got = _rows(jobs.read_running_aggregate(spark, "salary_upsert", result))
     assert got == [("7", "50000", "s/2016-02-01/p", 1), ("9", "1", "s/2016-03-01/p", 1)]
-    rejects = jobs.BatchLog(f"{scratch}/rejects", jobs.REJECT_SCHEMA).read(spark)
+    rejects = jobs.read_ingest_rejects(spark, f"{scratch}/rejects")
     assert _rows(rejects.select("line", "reason")) == [("8", "short")]
 
 
@@ -102,21 +106,26 @@ def test_incremental_ingest_takes_each_position_once(spark, scratch):
     assert _rows(rejects.select("line_no", "reason")) == [(2, "bad_qty")]
 
 
-def test_compaction_keeps_the_current_totals(spark, scratch):
+def test_replayed_ingestion_adds_nothing(spark, scratch):
     source, ckpt, result = _paths(scratch)
-    rows = [("c/a", 1, "x y"), ("c/a", 2, "y"), ("c/b", 1, "y z"), ("c/c", 1, "x")]
-    for i, row in enumerate(rows[:3]):
-        _drop(spark, source, i, [row])
-    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result, 1)
-    before = _rows(jobs.read_running_aggregate(spark, "word_count", result))
-    upto = jobs.compact_running_aggregate(spark, "word_count", result)
-    assert upto is not None
-    assert jobs.compact_running_aggregate(spark, "word_count", result) == upto
-    assert _rows(jobs.read_running_aggregate(spark, "word_count", result)) == before
-    _drop(spark, source, 3, rows[3:])
-    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", ckpt, result, 1)
-    assert _rows(jobs.read_running_aggregate(spark, "word_count", result)) == _rows(
-        word_jobs.word_count(lines_df(spark, rows)))
+    _drop(spark, source, 0, [("pos/2016-01-01/p", 1, "11,100001,2,12.50,2016-01-01 10:00:00,T1"),
+                             ("pos/2016-01-01/p", 2, "11,100001,one,12.50")])
+    for _ in range(2):
+        jobs.run_incremental_ingest(spark, "pos", f"{source}/*", ckpt, result, f"{scratch}/rej", 1)
+        assert jobs.read_ingested(spark, "pos", result).count() == 1
+        assert jobs.read_ingest_rejects(spark, f"{scratch}/rej").count() == 1
+        _forget_last_commit(f"{ckpt}/table")
+        _forget_last_commit(f"{ckpt}/rejects")
+
+
+def test_results_are_empty_before_any_line_arrives(spark, scratch):
+    source, ckpt, result = _paths(scratch)
+    _drop(spark, source, 0, [])
+    jobs.run_running_aggregate(spark, "word_count", f"{source}/*", f"{ckpt}/words", result, 1)
+    assert _rows(jobs.read_running_aggregate(spark, "word_count", result)) == []
+    jobs.run_incremental_ingest(spark, "pos", f"{source}/*", f"{ckpt}/pos", f"{scratch}/sales",
+                                f"{scratch}/rej", 1)
+    assert _rows(jobs.read_ingested(spark, "pos", f"{scratch}/sales")) == []
 
 
 def test_streaming_command_line(spark, scratch):
@@ -126,7 +135,6 @@ def test_streaming_command_line(spark, scratch):
     _drop(spark, source, 0, [("s/2016-02-01/p", 1, "11,Central,MH"), ("s/2016-02-01/p", 2, "12")])
     main(["store_master_upsert", "--source", f"{source}/*", "--checkpoint", ckpt,
           "--result", result, "--rejects", f"{scratch}/short"])
-    main(["store_master_upsert", "--compact", "--result", result])
     got = _rows(jobs.read_running_aggregate(spark, "store_master_upsert", result))
     assert got == [("11", "MH", "s/2016-02-01/p", 1)]
 

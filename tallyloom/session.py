@@ -94,8 +94,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the shared folder, and read from there.
 
     This cuts its lineage: a lost executor costs a read of the stored rows, not the work behind
-    them.
+    them. The files are removed when the application ends.
     """
-    path = scratch_path(df.sparkSession, purpose)
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

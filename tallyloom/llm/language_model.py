@@ -5,9 +5,10 @@ classes, and hidden states, which settle on languages and kinds of text, emit cl
 probability is that of its classes under the hidden Markov model times that of each word within
 its class, so the model stays small however many words there are.
 
-The states start from a small sample of texts. Baum-Welch then goes over all training texts: each
-task adds up expected counts, and Spark adds up those of the tasks. Scoring uses the scaled
-forward recursion over the whole text.
+The states start from how often each two classes stand close together in all training texts, a table
+of fixed size. Baum-Welch then goes over all training texts until their likelihood settles: each task
+adds up expected counts, and Spark adds up those of the tasks. Scoring uses the scaled forward
+recursion over the whole text.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.sampling import smallest_hashes
 from tallyloom.llm.words import limit_batches, mix, slices, word_hashes
 from tallyloom.session import stored
 
@@ -29,10 +29,10 @@ STATES = 8
 CLASSES = 1024
 # Expected counts are taken over windows of this many tokens.
 WINDOW = 32
-# Texts of the starting sample, windows taken from each, and rounds over them.
-SAMPLE, SAMPLE_WINDOWS, SAMPLE_ROUNDS = 1000, 16, 25
-# Rounds over all training texts.
-ROUNDS = 2
+# Tokens up to this far apart count as close, and rounds that fit the first states to such pairs.
+CLOSE, PAIR_ROUNDS = 2, 300
+# The likelihood has settled when a round raises its logarithm by less than this per token.
+SETTLED = 0.01
 # Counts of at most this many frequent words (16 bytes each) go to every task; the others are
 # joined.
 HEAD = 1 << 17
@@ -55,9 +55,13 @@ def classes(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class HiddenMarkov:
-    """Start, transition and emission probabilities; emissions are one row per class."""
+    """Start, transition and emission probabilities; emissions are one row per class.
+
+    ``share`` is how common each state is overall, from which windows inside a text start.
+    """
 
     start: np.ndarray
+    share: np.ndarray
     move: np.ndarray
     emit: np.ndarray
 
@@ -68,20 +72,39 @@ class HiddenMarkov:
         move = move.reshape(STATES, STATES) + 0.1
         emit = emit.reshape(CLASSES, STATES)
         emit = emit + 0.1 * (emit.sum(axis=1, keepdims=True) + 1) / (emit.sum() + CLASSES) * 100
-        start = start + 0.1
-        return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True),
+        start, share = start + 0.1, emit.sum(axis=0)
+        return cls(start / start.sum(), share / share.sum(), move / move.sum(axis=1, keepdims=True),
                    emit / emit.sum(axis=0))
 
-    def expected_counts(self, windows: np.ndarray) -> np.ndarray:
-        """Baum-Welch counts of starts, moves and emissions, flattened.
-
-        ``windows`` holds classes; ``CLASSES`` pads the end of a window.
+    @classmethod
+    def from_pairs(cls, pairs: np.ndarray) -> HiddenMarkov:
+        """A model of how often a class (row) is closely followed by another (column)."""
+        seen = pairs.sum(axis=0) + pairs.sum(axis=1) + 1
+        emit = seen[:, None] * np.random.default_rng(0).uniform(0.5, 1.5, (CLASSES, STATES))
+        emit /= emit.sum(axis=0)
+        # States that tend to stay let each settle on one kind of text.
+        joint = (np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES)) / STATES
+        for _ in range(PAIR_ROUNDS if pairs.any() else 0):
+            ratio = pairs / (emit @ joint @ emit.T)
+            after, before = ratio @ emit, ratio.T @ emit
+            emit, joint = emit * (after @ joint.T + before @ joint), joint * (emit.T @ after)
+            emit += 0.001 * seen[:, None] / seen.sum()
+            emit, joint = emit / emit.sum(axis=0), joint / joint.sum() + 1e-9
+        share = joint.sum(axis=1)
+        return cls(share / share.sum(), share / share.sum(), joint / share[:, None], emit)
+
+    def expected_counts(self, windows: np.ndarray, opening: np.ndarray) -> np.ndarray:
+        """Baum-Welch counts of starts, moves and emissions, flattened, and the log likelihood.
+
+        ``windows`` holds classes; ``CLASSES`` pads the end of a window. ``opening`` tells which
+        windows begin a text.
         """
         emit = np.vstack([self.emit, np.ones(STATES)])[windows]
         real = windows < CLASSES
         ahead, scale = np.empty_like(emit), np.empty(windows.shape)
+        first = np.where(opening[:, None], self.start, self.share)
         for t in range(windows.shape[1]):
-            now = (ahead[:, t - 1] @ self.move if t else self.start) * emit[:, t]
+            now = (ahead[:, t - 1] @ self.move if t else first) * emit[:, t]
             scale[:, t] = now.sum(axis=1)
             ahead[:, t] = now / scale[:, t, None]
         back, moves = np.ones((len(windows), STATES)), np.zeros((STATES, STATES))
@@ -93,8 +116,8 @@ class HiddenMarkov:
         occupied = ahead[real]
         seen = windows[real]
         emitted = np.stack([np.bincount(seen, occupied[:, k], CLASSES) for k in range(STATES)], 1)
-        return np.concatenate([ahead[:, 0].sum(axis=0), (moves * self.move).ravel(),
-                               emitted.ravel()])
+        return np.concatenate([ahead[opening, 0].sum(axis=0), (moves * self.move).ravel(),
+                               emitted.ravel(), [np.log(scale[real]).sum()]])
 
     def log_probabilities(self, sequence: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log probability of each whole sequence of classes, by scaled recursion."""
@@ -116,57 +139,57 @@ class HiddenMarkov:
         return out
 
 
-def _windows(sequence: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Each sequence cut into windows, the last one padded."""
+def _windows(sequence: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sequence cut into windows, the last one padded, and which windows begin a sequence."""
     n = np.diff(first)
     rows = -(-n // WINDOW)
     out = np.full(rows.sum() * WINDOW, CLASSES)
-    shift = np.r_[0, np.cumsum(rows)][:-1] * WINDOW - first[:-1]
-    out[np.arange(len(sequence)) + np.repeat(shift, n)] = sequence
-    return out.reshape(-1, WINDOW)
+    at = np.r_[0, np.cumsum(rows)][:-1]
+    out[np.arange(len(sequence)) + np.repeat(at * WINDOW - first[:-1], n)] = sequence
+    opening = np.zeros(rows.sum(), bool)
+    opening[at] = True
+    return out.reshape(-1, WINDOW), opening
 
 
-def _starting_model(training: DataFrame) -> HiddenMarkov:
-    """A model of a bounded sample: the texts with the smallest hashes, a few windows of each."""
+def count_pairs(training: DataFrame) -> np.ndarray:
+    """How often a token of one class (row) is closely followed by one of another (column)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in slices(batches):
             hashes, first = tokens(batch.column("text"))
-            sequence = classes(hashes)
-            for a, b in zip(first[:-1], first[1:]):
-                cut = _windows(sequence[a:b], np.array([0, b - a]))
-                cut = cut[::max(1, len(cut) // SAMPLE_WINDOWS)][:SAMPLE_WINDOWS]
-                yield pa.RecordBatch.from_arrays([pa.array([cut.astype(np.int16).tobytes()])],
-                                                 ["windows"])
-    chosen = smallest_hashes(training, "text", SAMPLE).mapInArrow(run, "windows binary")
-    parts = [np.frombuffer(r.windows, np.int16) for r in chosen.collect()]
-    windows = np.concatenate(parts or [np.zeros(0, np.int16)]).reshape(-1, WINDOW).astype(np.int64)
-    seen = np.bincount(windows[windows < CLASSES], minlength=CLASSES) + 0.1
-    noise = np.random.default_rng(0).uniform(0.5, 1.5, (CLASSES, STATES))
-    # States that tend to stay let each settle on one kind of text.
-    model = HiddenMarkov(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES)
-                         + 0.9 * np.eye(STATES), seen[:, None] * noise / (seen @ noise))
-    for _ in range(SAMPLE_ROUNDS if len(windows) else 0):
-        model = HiddenMarkov.from_counts(model.expected_counts(windows))
-    return model
-
-
-def train_model(training: DataFrame, rounds: int = ROUNDS) -> HiddenMarkov:
-    """Baum-Welch over every text of ``training (text)``."""
-    model = _starting_model(training)
-    for _ in range(rounds):
+            sequence, text = classes(hashes), np.repeat(np.arange(len(first) - 1), np.diff(first))
+            for apart in range(1, CLOSE + 1):
+                same = text[apart:] == text[:-apart]
+                pairs = sequence[:-apart][same] * CLASSES + sequence[apart:][same]
+                total += np.bincount(pairs, minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["place", "n"])
+    sums = (training.select("text").mapInArrow(run, "place long, n long")
+            .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
+    pairs = np.zeros(CLASSES * CLASSES)
+    pairs[sums["place"].to_numpy(np.int64)] = sums["n"].to_numpy(np.float64)
+    return pairs.reshape(CLASSES, CLASSES)
+
+
+def train_model(training: DataFrame, n_tokens: int) -> HiddenMarkov:
+    """Baum-Welch over every text of ``training (text)``, which hold ``n_tokens`` tokens."""
+    model = HiddenMarkov.from_pairs(count_pairs(training))
+    size, likelihood, gain = STATES + STATES * STATES + CLASSES * STATES + 1, -np.inf, np.inf
+    while n_tokens and gain >= SETTLED * n_tokens:
         def run(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(STATES + STATES * STATES + CLASSES * STATES)
+            total = np.zeros(size)
             for batch in slices(batches):
                 hashes, first = tokens(batch.column("text"))
-                total += model.expected_counts(_windows(classes(hashes), first))
+                total += model.expected_counts(*_windows(classes(hashes), first))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(total))), pa.array(total)], ["place", "expected"])
+                [pa.array(np.arange(size)), pa.array(total)], ["place", "expected"])
         sums = (training.select("text").mapInArrow(run, "place long, expected double")
                 .groupBy("place").agg(F.sum("expected").alias("expected")).collect())
-        counts = np.zeros(STATES + STATES * STATES + CLASSES * STATES)
+        counts = np.zeros(size)
         for row in sums:
             counts[row.place] = row.expected
-        model = HiddenMarkov.from_counts(counts)
+        model = HiddenMarkov.from_counts(counts[:-1])
+        gain, likelihood = counts[-1] - likelihood, counts[-1]
     return model
 
 
@@ -218,7 +241,7 @@ def language_scores(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
         mass[row.c] += row.n
     log_mass = np.log10(mass / denominator)
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(counts))
-    model = train_model(training)
+    model = train_model(training, n_train)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = frequent.value

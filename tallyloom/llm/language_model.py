@@ -165,9 +165,9 @@ def count_pairs(training: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["place", "n"])
     sums = (training.select("text").mapInArrow(run, "place long, n long")
-            .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
     pairs = np.zeros(CLASSES * CLASSES)
-    pairs[sums["place"].to_numpy(np.int64)] = sums["n"].to_numpy(np.float64)
+    pairs[sums["place"].to_numpy()] = sums["n"].to_numpy()
     return pairs.reshape(CLASSES, CLASSES)
 
 

@@ -5,8 +5,10 @@ template as a raw dictionary. The better a template saves bytes, the more of the
 explains. The best template is confirmed by comparing the words: the names and numbers that tell
 licenses apart must all be there.
 
-License texts and file headers are found by their runs of words in the full standard texts, wherever
-their lines break. Titles and SPDX lines name their license themselves.
+License texts and file headers are compared in the same way with the full standard texts, wherever
+their lines break. Runs of words that any of those texts holds mark where such a passage begins and
+ends; compression and then the wording decide which license it is. Titles and SPDX lines name their
+license themselves.
 """
 
 from __future__ import annotations
@@ -67,6 +69,8 @@ TITLE = re.compile(r"^\W*(?:the[^\S\n]+)?(?:(MIT)[^\S\n]+license(?:[^\S\n]+\(MIT
 SENTENCE_END = re.compile(r"[.!?](?=\s)|\n")
 # Share of a notice's words that the template must hold.
 LEAST_SHARED = 0.7
+# License texts that save at least this share of the most bytes saved are compared word by word.
+CLOSE = 0.9
 
 
 def _words(text: str) -> list[str]:
@@ -120,19 +124,19 @@ def notices(text: str) -> list[tuple[int, int]]:
 
 
 @lru_cache(maxsize=1)
-def _known_runs() -> tuple[dict[str, str], dict[tuple[str, ...], frozenset[str]]]:
-    """The license texts, and the licenses that hold each run of words."""
-    texts, runs = license_texts(), {}
-    for name, text in texts.items():
+def _known_runs() -> dict[tuple[str, ...], frozenset[str]]:
+    """The licenses whose text holds each run of words."""
+    runs = {}
+    for name, text in license_texts().items():
         words = WORD.findall(text.lower())
         for run in zip(*(words[k:] for k in range(RUN))):
             runs.setdefault(run, set()).add(name)
-    return texts, {run: frozenset(names) for run, names in runs.items()}
+    return {run: frozenset(names) for run, names in runs.items()}
 
 
-def license_passages(text: str) -> list[tuple[int, int, str]]:
-    """``start, end, license`` of every passage taken from a license text."""
-    texts, known = _known_runs()
+def legal_passages(text: str) -> list[tuple[int, int]]:
+    """Start and end of every passage that seems to be taken from a license text."""
+    known = _known_runs()
     spans = [m.span() for m in WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spans]
     passages: list[list] = []  # first word, end, words held by the license, licenses left
@@ -144,29 +148,40 @@ def license_passages(text: str) -> list[tuple[int, int, str]]:
                 last[1], last[3] = at + RUN, last[3] & names
             else:
                 passages.append([at, at + RUN, RUN, names])
-    # Of several licenses that hold the whole passage, the shortest has the least besides.
-    return [(spans[at][0], spans[end - 1][1], min(names, key=lambda n: (len(texts[n]), n)))
-            for at, end, held, names in passages
+    return [(spans[at][0], spans[end - 1][1]) for at, end, held, _ in passages
             if held >= LEAST_WORDS and held >= LEAST_SHARED * (end - at)]
 
 
 @lru_cache(maxsize=256)
-def _compared(passage: str, name: str) -> tuple[int, str]:
-    """Bytes that the license text saves, and the words changed against it."""
-    template = license_texts()[name]
-    own, words = WORD.findall(template.lower()), WORD.findall(passage.lower())
-    steps = SequenceMatcher(None, own, words, False).get_opcodes()
-    steps = steps[steps[0][0] == "delete":len(steps) - (steps[-1][0] == "delete")]
-    changes = [f"-{w}" for kind, a, b, _, _ in steps if kind != "equal" for w in own[a:b]]
-    changes += [f"+{w}" for kind, _, _, a, b in steps if kind != "equal" for w in words[a:b]]
-    return max(_size(passage) - _size(passage, template), 0), " ".join(changes)
+def closest_text(passage: str) -> tuple[str, int, str] | None:
+    """License, bytes saved and changed words of a passage; None if no license text is confirmed.
+
+    Of the texts that save about the most bytes, the one with the fewest changed words wins, then
+    the shortest, which has the least besides.
+    """
+    alone, words, texts = _size(passage), WORD.findall(passage.lower()), license_texts()
+    saved = {name: alone - _size(passage, text) for name, text in texts.items()}
+    most, confirmed = max(saved.values()), []
+    for name in (n for n in texts if saved[n] > 0 and saved[n] >= CLOSE * most):
+        own = WORD.findall(texts[name].lower())
+        steps = SequenceMatcher(None, own, words, False).get_opcodes()
+        if sum(b - a for kind, a, b, _, _ in steps if kind == "equal") >= LEAST_SHARED * len(words):
+            steps = steps[steps[0][0] == "delete":len(steps) - (steps[-1][0] == "delete")]
+            changes = [f"-{w}" for kind, a, b, _, _ in steps if kind != "equal" for w in own[a:b]]
+            changes += [f"+{w}" for kind, _, _, a, b in steps if kind != "equal" for w in words[a:b]]
+            confirmed.append((len(changes), len(texts[name]), name, " ".join(changes)))
+    if not confirmed:
+        return None
+    _, _, name, changes = min(confirmed)
+    return name, saved[name], changes
 
 
 def scan(text: str) -> list[tuple[str, int, int, int, str]]:
     """``license, start, end, saved_bytes, changes`` of all notices; of two that overlap, the longer."""
     if not LEGAL.search(text):
         return []
-    found = [(name, a, b, None, "") for a, b, name in license_passages(text)]
+    found = [(notice[0], a, b, *notice[1:]) for a, b in legal_passages(text)
+             if (notice := closest_text(text[a:b]))]
     found += [(notice[0], a, b, *notice[1:]) for a, b in notices(text)
               if (notice := recognise(text[a:b]))]
     found += [(m[1], *m.span(), 0, "") for m in SPDX.finditer(text)]
@@ -179,8 +194,7 @@ def scan(text: str) -> list[tuple[str, int, int, int, str]]:
                 kept[-1] = row
         else:
             kept.append(row)
-    return [(name, a, b, *(_compared(text[a:b], name) if saved is None else (saved, changes)))
-            for name, a, b, saved, changes in kept]
+    return kept
 
 
 def license_notices(docs: DataFrame) -> DataFrame:

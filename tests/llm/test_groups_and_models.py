@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import math
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -161,6 +163,24 @@ def test_language_model_prefers_its_own_language(corpus, odd_rows):
     assert len(odd) == 9 and all(np.isfinite(r.score) and r.score < 0 for r in odd)
 
 
+def test_word_scores_match_a_plain_count(corpus):
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choice(["a", "B", "b", "é", f"n{i}"]) for _ in range(rng.randrange(9)))
+             for i in range(60)}
+    texts[60] = None
+    lists = {i: [*(t or "").lower().split(), None] for i, t in texts.items()}
+    held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in texts}
+    counts = collections.Counter(w for i, words in lists.items() if not held[i] for w in words)
+    total = sum(counts.values())
+    rows = language_scores(corpus(*[(i, t, "a") for i, t in texts.items()])).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        words = lists[r.doc_id]
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
+        assert (r.held_out, r.n_tokens, r.train_tokens) == (held[r.doc_id], len(words), total)
+        assert r.n_known == sum(w in counts for w in words) and abs(r.base_score - base) < 1e-6
+
+
 def test_samples_count_copies_once(spark):
     few = spark.range(20_000).selectExpr("concat('text ', id % 50) AS text")
     assert len({r.text for r in smallest_hashes(few, "text", 100).collect()}) == 50

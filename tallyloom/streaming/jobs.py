@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.functions.tokens import tokens
 from tallyloom.functions.values import CONTROLS, utc_date_of
@@ -30,6 +31,7 @@ from tallyloom.operators.lookups import LookupSpec, lookup_fields
 from tallyloom.operators.validate import REJECT_COLUMNS
 from tallyloom.plans import calls, employees, retail, speed, stocks
 from tallyloom.plans.records import parse_calls, parse_quotes, parse_sales, parse_speed_readings
+from tallyloom.session import STATE_CONF, session_settings
 from tallyloom.sources.tables import LINE_SCHEMA
 
 # Enough that a backlog of many files takes few micro-batches; each batch has a fixed cost.
@@ -74,11 +76,23 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
 
 
+def _take_arrived(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a streaming query over what has arrived, then stop.
+
+    Its state is kept on disk whatever the session is set to: the default store holds every key in
+    executor memory. A query takes its settings when it starts, and an existing checkpoint
+    keeps the store it began with.
+    """
+    with session_settings(spark, STATE_CONF):
+        query = (writer.option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def _write_arrived(rows: DataFrame, checkpoint: str, path: str) -> None:
     """Append the rows that arrived since the last run to the Parquet table at ``path``."""
-    (rows.writeStream.format("parquet").option("path", path)
-     .option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    _take_arrived(rows.sparkSession, rows.writeStream.format("parquet").option("path", path),
+                  checkpoint)
 
 
 _TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(),

@@ -6,15 +6,20 @@ Every record here is made up for the test, including the malformed ones.
 from __future__ import annotations
 
 import glob
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from tallyloom.plans import calls as call_jobs
 from tallyloom.plans import words as word_jobs
+from tallyloom.session import session_settings
 from tallyloom.streaming import jobs
 from tests.conftest import lines_df
 
+STORE = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 def _drop(spark, folder, i, rows):
     lines_df(spark, rows).write.parquet(f"{folder}/drop-{i:04d}")
@@ -106,6 +111,22 @@ def test_incremental_ingest_takes_each_position_once(spark, scratch):
     assert _rows(rejects.select("line_no", "reason")) == [(2, "bad_qty")]
 
 
+def _store_of(checkpoint):
+    """The state store that a query's first batch recorded."""
+    with open(f"{checkpoint}/offsets/0") as fh:
+        conf = json.loads(fh.read().splitlines()[1])["conf"]
+    return conf[STORE].rsplit(".", 1)[-1]
+
+
+def test_ingestion_keeps_positions_on_disk_in_any_session(spark, scratch):
+    source, ckpt, result = _paths(scratch)
+    _drop(spark, source, 0, [("pos/2016-01-01/p", 1, "11,100001,2,12.50,2016-01-01 10:00:00,T1")])
+    with session_settings(spark, {STORE: IN_MEMORY}):
+        jobs.run_incremental_ingest(spark, "pos", f"{source}/*", ckpt, result, f"{scratch}/rej", 1)
+        assert spark.conf.get(STORE) == IN_MEMORY
+    assert _store_of(f"{ckpt}/table") == _store_of(f"{ckpt}/rejects") == "RocksDBStateStoreProvider"
+
+
 def test_replayed_ingestion_adds_nothing(spark, scratch):
     source, ckpt, result = _paths(scratch)
     _drop(spark, source, 0, [("pos/2016-01-01/p", 1, "11,100001,2,12.50,2016-01-01 10:00:00,T1"),

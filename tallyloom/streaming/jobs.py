@@ -218,9 +218,9 @@ def run_running_aggregate(spark: SparkSession, job: str, source: str, checkpoint
         (spec.flat(batch).withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(result))
 
-    (spec.state(read_line_stream(spark, source, files_per_batch, fmt))
-     .writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-     .foreachBatch(append_changes).trigger(availableNow=True).start().awaitTermination())
+    totals = spec.state(read_line_stream(spark, source, files_per_batch, fmt))
+    _take_arrived(spark, totals.writeStream.outputMode("update").foreachBatch(append_changes),
+                  checkpoint)
 
 
 def read_running_aggregate(spark: SparkSession, job: str, result: str) -> DataFrame:

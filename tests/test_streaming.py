@@ -127,6 +127,14 @@ def test_ingestion_keeps_positions_on_disk_in_any_session(spark, scratch):
     assert _store_of(f"{ckpt}/table") == _store_of(f"{ckpt}/rejects") == "RocksDBStateStoreProvider"
 
 
+def test_running_totals_are_kept_on_disk_in_any_session(spark, scratch):
+    source, ckpt, result = _paths(scratch)
+    _drop(spark, source, 0, [("q/2016-01-01/p", 1, "EXA,S1,2016-01-01,1,1,1,1,10,1")])
+    with session_settings(spark, {STORE: IN_MEMORY}):
+        jobs.run_running_aggregate(spark, "symbol_daily_volume", f"{source}/*", ckpt, result, 1)
+    assert _store_of(ckpt) == "RocksDBStateStoreProvider"
+
+
 def test_replayed_ingestion_adds_nothing(spark, scratch):
     source, ckpt, result = _paths(scratch)
     _drop(spark, source, 0, [("pos/2016-01-01/p", 1, "11,100001,2,12.50,2016-01-01 10:00:00,T1"),

@@ -37,6 +37,9 @@ from tallyloom.sources.tables import LINE_SCHEMA
 # Enough that a backlog of many files takes few micro-batches; each batch has a fixed cost.
 FILES_PER_BATCH = 1000
 
+# The number is fixed for a checkpoint's lifetime, so a small cluster leaves room to grow.
+MIN_STATE_PARTITIONS = 32
+
 
 def read_line_stream(spark: SparkSession, source: str,
                      files_per_batch: int = FILES_PER_BATCH, fmt: str = "parquet") -> DataFrame:
@@ -76,23 +79,42 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
 
 
-def _take_arrived(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a streaming query over what has arrived, then stop.
+def _state_partitions(spark: SparkSession) -> int:
+    """Partitions for the state of a new streaming query: a few per core, at most the session's.
 
-    Its state is kept on disk whatever the session is set to: the default store holds every key in
-    executor memory. A query takes its settings when it starts, and an existing checkpoint
-    keeps the store it began with.
+    Each one is opened, committed and synced in every micro-batch, and those on an executor share its
+    memory for state. A batch query's shuffle can have far more partitions than that allows: their
+    write buffers then shrink until every update waits for small files to be merged.
     """
-    with session_settings(spark, STATE_CONF):
-        query = (writer.option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-    query.awaitTermination()
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+               max(MIN_STATE_PARTITIONS, 3 * spark.sparkContext.defaultParallelism))
+
 
+def _take_arrived(spark: SparkSession, writers: dict[str, DataStreamWriter]) -> None:
+    """Run streaming queries, by checkpoint, side by side over what has arrived, then stop.
 
-def _write_arrived(rows: DataFrame, checkpoint: str, path: str) -> None:
-    """Append the rows that arrived since the last run to the Parquet table at ``path``."""
-    _take_arrived(rows.sparkSession, rows.writeStream.format("parquet").option("path", path),
-                  checkpoint)
+    Their state is kept on disk whatever the session is set to: the default store holds every key in
+    executor memory. A query takes its settings when it starts, and an existing checkpoint
+    keeps the store and the partitions it began with.
+    """
+    conf = STATE_CONF | {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    queries = []
+    try:
+        with session_settings(spark, conf):
+            for checkpoint, writer in writers.items():
+                queries.append(writer.option("checkpointLocation", checkpoint)
+                               .trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        # When one fails, the others stop too; the next run resumes them.
+        for query in queries:
+            query.stop()
+
+
+def _parquet_writer(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Appends the rows that arrived since the last run to the Parquet table at ``path``."""
+    return rows.writeStream.format("parquet").option("path", path)
 
 
 _TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(),
@@ -219,8 +241,8 @@ def run_running_aggregate(spark: SparkSession, job: str, source: str, checkpoint
          .write.mode("append").parquet(result))
 
     totals = spec.state(read_line_stream(spark, source, files_per_batch, fmt))
-    _take_arrived(spark, totals.writeStream.outputMode("update").foreachBatch(append_changes),
-                  checkpoint)
+    _take_arrived(spark, {
+        checkpoint: totals.writeStream.outputMode("update").foreachBatch(append_changes)})
 
 
 def read_running_aggregate(spark: SparkSession, job: str, result: str) -> DataFrame:
@@ -239,7 +261,7 @@ def _set_aside_short(spark: SparkSession, source: str, checkpoint: str, rejects:
              .where(F.col("n_fields") < spec.min_fields)
              .dropDuplicates(["file", "line_no"])
              .select("file", "line_no", "line", F.lit("short").alias("reason")))
-    _write_arrived(short, checkpoint, rejects)
+    _take_arrived(spark, {checkpoint: _parquet_writer(short, rejects)})
 
 
 def run_lookup_upsert(spark: SparkSession, job: str, source: str, checkpoint: str,
@@ -287,9 +309,10 @@ def run_incremental_ingest(spark: SparkSession, kind: str, source: str, checkpoi
     parsed = spec.parse(read_line_stream(spark, source, files_per_batch))
     outputs = {"table": (F.col("reason").isNull(), spec.columns, table),
                "rejects": (F.col("reason").isNotNull(), REJECT_COLUMNS, rejects)}
-    for name, (wanted, columns, path) in outputs.items():
-        fresh = parsed.where(wanted).select(*columns).dropDuplicates(["file", "line_no"])
-        _write_arrived(fresh, f"{checkpoint.rstrip('/')}/{name}", path)
+    _take_arrived(spark, {
+        f"{checkpoint.rstrip('/')}/{name}": _parquet_writer(
+            parsed.where(wanted).select(*columns).dropDuplicates(["file", "line_no"]), path)
+        for name, (wanted, columns, path) in outputs.items()})
 
 
 def read_ingested(spark: SparkSession, kind: str, table: str) -> DataFrame:

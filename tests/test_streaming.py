@@ -18,6 +18,7 @@ from tallyloom.streaming import jobs
 from tests.conftest import lines_df
 
 STORE = "spark.sql.streaming.stateStore.providerClass"
+PARTITIONS = "spark.sql.shuffle.partitions"
 IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
@@ -111,11 +112,14 @@ def test_incremental_ingest_takes_each_position_once(spark, scratch):
     assert _rows(rejects.select("line_no", "reason")) == [(2, "bad_qty")]
 
 
-def _store_of(checkpoint):
-    """The state store that a query's first batch recorded."""
+def _conf_of(checkpoint):
+    """The settings that a query's first batch recorded."""
     with open(f"{checkpoint}/offsets/0") as fh:
-        conf = json.loads(fh.read().splitlines()[1])["conf"]
-    return conf[STORE].rsplit(".", 1)[-1]
+        return json.loads(fh.read().splitlines()[1])["conf"]
+
+
+def _store_of(checkpoint):
+    return _conf_of(checkpoint)[STORE].rsplit(".", 1)[-1]
 
 
 def test_ingestion_keeps_positions_on_disk_in_any_session(spark, scratch):
@@ -127,6 +131,17 @@ def test_ingestion_keeps_positions_on_disk_in_any_session(spark, scratch):
     assert _store_of(f"{ckpt}/table") == _store_of(f"{ckpt}/rejects") == "RocksDBStateStoreProvider"
 
 
+def test_ingestion_state_has_few_partitions_however_many_a_shuffle_has(spark, scratch):
+    source, ckpt, result = _paths(scratch)
+    _drop(spark, source, 0, [("pos/2016-01-01/p", 1, "11,100001,2,12.50,2016-01-01 10:00:00,T1")])
+    with session_settings(spark, {PARTITIONS: "300"}):
+        jobs.run_incremental_ingest(spark, "pos", f"{source}/*", ckpt, result, f"{scratch}/rej", 1)
+        assert spark.conf.get(PARTITIONS) == "300"
+    most = max(32, 3 * spark.sparkContext.defaultParallelism)
+    assert [int(_conf_of(f"{ckpt}/{part}")[PARTITIONS]) for part in ("table", "rejects")] == [most] * 2
+    assert jobs.read_ingested(spark, "pos", result).count() == 1
+
+
 def test_running_totals_are_kept_on_disk_in_any_session(spark, scratch):
     source, ckpt, result = _paths(scratch)
     _drop(spark, source, 0, [("q/2016-01-01/p", 1, "EXA,S1,2016-01-01,1,1,1,1,10,1")])
